@@ -92,7 +92,8 @@ def rank_within_groups(
     tie_break: str,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Add ``pct_rank`` and ``quartile`` of ``value`` within ``group`` (see module doc).
+    """Add ``pct_rank``, ``quartile`` and the 0-based ``position`` by (value,
+    tie-break) of every row within ``group`` (see module doc).
 
     ``tie_break`` must be unique per row; a null group is a group of its own.
     Columns in ``keep`` are carried through by a join on ``tie_break``.
@@ -143,6 +144,7 @@ def rank_within_groups(
     quartile = F.when(position < s1, 1).when(position < s2, 2).when(position < s3, 3).otherwise(4)
     ranked = joined.select(
         F.col("_t").alias(tie_break),
+        position.alias("position"),
         F.when(n > 1, less.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)).alias("pct_rank"),
         quartile.cast("int").alias("quartile"),
     )

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.bins import bucketize
-from ledgerlight.operators import churn, cleaning, dashboard, portfolio, profiling, quality, revenue, segments
+from ledgerlight.operators import churn, cleaning, dashboard, model, portfolio, profiling, quality, revenue, segments
 from ledgerlight.operators.quantiles import approx_quantiles, exact_quantiles
 from ledgerlight.plans import catalog, questions, reports
 from ledgerlight.plans.pipeline import CustomerStages, stages_in
 from ledgerlight.rules import AGE_BANDS, BALANCE_BANDS, CHURN_RISK, RETENTION_RISK, TENURE_BANDS
 from ledgerlight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMN
 from ledgerlight.session import new_run_folder
-from ledgerlight.sources import sinks
+from ledgerlight.sources import sinks, synthetic
+from ledgerlight.streaming.first_records import run_first_records
 from ledgerlight.sources.extract import RAW_TABLE, read_dashboard_slices, read_raw_extract, table_path
 
 
@@ -512,6 +513,32 @@ def business_report_pack(spark, data_dir):
     return catalog.business_report_pack(spark, customers, data_dir)
 
 
+# ---- continuous intake, model, synthetic inputs -------------------------------------------
+
+def stream_first_records(spark, data_dir):
+    """Read the extract as a stream, keep the first line per customer, return the table."""
+    folder = new_run_folder(spark, "first-records")
+    return run_first_records(
+        spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", file_glob=f"{RAW_TABLE}*.parquet"
+    )
+
+
+def churn_model_fit(spark, data_dir):
+    """Fit the churn classifier on the priced customers, save it, score everyone."""
+    customers = _customers(spark, data_dir)
+    folder = new_run_folder(spark, "churn-model")
+    fitted = model.fit_churn_model(customers, f"{folder}/model")
+    return model.score_customers(fitted, customers)
+
+
+def inject_defects(spark, data_dir, seed: int = 42):
+    return synthetic.inject_defects(_stages(spark, data_dir).clean, seed)
+
+
+def append_duplicates(spark, data_dir, seed: int = 42):
+    return synthetic.append_duplicates(_stages(spark, data_dir).clean, 120, seed)
+
+
 def full_refresh(spark, data_dir):
     """Run the whole batch job from scratch (no shared stages) and return the table."""
     return CustomerStages(spark, table_path(data_dir, RAW_TABLE)).enriched

@@ -244,3 +244,9 @@ def deduplicated_filled(typed: DataFrame, fills: FillValues) -> DataFrame:
 def clean_from_typed(typed: DataFrame, fills: FillValues) -> DataFrame:
     """The 13-column clean customer table."""
     return clip_outliers(deduplicated_filled(typed, fills)).select(*CLEAN_COLUMNS)
+
+
+def clean_extract(raw: DataFrame) -> DataFrame:
+    """The whole cleaning job over a raw DataFrame, without writing stage tables."""
+    typed = typed_lines(raw)
+    return clean_from_typed(typed, fill_values(typed))

@@ -112,7 +112,7 @@ def slice_kpis(enriched: DataFrame, slices: DataFrame) -> DataFrame:
         "slice_id",
         F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("total_customers"),
         F.coalesce(F.col("active"), F.lit(0)).cast("long").alias("active_customers"),
-        (100.0 * _ratio(F.col("active"), F.col("rows"))).alias("active_pct"),
+        _ratio(100.0 * F.col("active"), F.col("rows")).alias("active_pct"),
         (100.0 * _ratio(F.col("churned"), F.col("exited_known"))).alias("churn_rate_pct"),
         _ratio(F.col("balance_e4").cast("double") / 1e4, F.col("balance_known")).alias("avg_balance"),
         _ratio(F.col("score_e4").cast("double") / 1e4, F.col("score_known")).alias("avg_credit_score"),

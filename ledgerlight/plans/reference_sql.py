@@ -355,7 +355,7 @@ CHURN_RISK_SCORE_SQL = PREFIX + (
 DASHBOARD_SLICE_KPIS_SQL = PREFIX + (
     "SELECT s.slice_id, count(c.CustomerId) AS total_customers, CAST(coalesce(sum(c.IsActiveMember), 0) AS BIGINT) AS active_customers, "
     "coalesce(100.0 * sum(c.IsActiveMember) / count(c.CustomerId), 0.0) AS active_pct, "
-    "coalesce(100.0 * sum(c.Exited) / count(c.Exited), 0.0) AS churn_rate_pct, "
+    "coalesce(100.0 * (sum(c.Exited) / count(c.Exited)), 0.0) AS churn_rate_pct, "
     f"coalesce({_mean4('c.Balance')}, 0.0) AS avg_balance, coalesce({_mean4('c.CreditScore')}, 0.0) AS avg_credit_score, "
     f"coalesce({_money('c.EstimatedAnnualRevenue')}, 0.0) AS total_revenue "
     "FROM dashboard_slices s LEFT JOIN customers c ON list_contains(s.countries, c.Geography) "

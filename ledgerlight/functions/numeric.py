@@ -24,13 +24,25 @@ def finite(d: Column) -> Column:
     return F.when(F.abs(d) < F.lit(_INF), d)
 
 
+# Text made only of these characters needs no pattern: a plain cast accepts
+# exactly the decimal numbers among such strings.
+_NUMBER_CHARS = "0123456789.eE+-"
+_CURRENCY_CHARS = "0123456789.-"
+
+
+def _only(c: Column, chars: str) -> Column:
+    return F.translate(c, chars, "") == ""
+
+
 def decimal_digits(c: Column) -> Column:
-    """The number inside text that holds exactly one decimal number, else ''."""
-    return F.regexp_extract(c, DECIMAL_TEXT, 1)
+    """The number inside text that holds exactly one decimal number, else ''.
+
+    Plain number text (the usual case) skips the regular expression."""
+    return F.when(_only(c, _NUMBER_CHARS), c).otherwise(F.regexp_extract(c, DECIMAL_TEXT, 1))
 
 
 def decimal_value(digits: Column) -> Column:
-    return F.when(digits != "", digits).cast("double")
+    return F.when(digits != "", digits).try_cast("double")
 
 
 def parse_decimal(c: Column) -> Column:
@@ -46,11 +58,13 @@ def to_whole_int(d: Column) -> Column:
 
 def currency_digits(c: Column) -> Column:
     """Currency text with every character other than digits, '.' and '-' removed."""
-    return F.regexp_replace(c, CURRENCY_DROP, "")
+    return F.when(_only(c, _CURRENCY_CHARS), c).otherwise(F.regexp_replace(c, CURRENCY_DROP, ""))
 
 
 def currency_value(kept: Column) -> Column:
-    return F.when(kept.rlike(CURRENCY_NUMBER), kept).cast("double")
+    """Parse what is left; among strings of digits, '.' and '-', a cast accepts exactly
+    the plain decimal numbers (``CURRENCY_NUMBER``)."""
+    return kept.try_cast("double")
 
 
 def parse_currency(c: Column) -> Column:

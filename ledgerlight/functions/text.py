@@ -18,9 +18,27 @@ STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
 LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
+# The same white-space characters as one literal string, for a cheap first/last check.
+WHITESPACE_CHARS = (
+    "".join(chr(x) for x in range(0x09, 0x0E))
+    + "".join(chr(x) for x in range(0x1C, 0x21))
+    + "\x85\xa0\u1680"
+    + "".join(chr(x) for x in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
+
+def _not_space(ch: Column) -> Column:
+    return F.translate(ch, WHITESPACE_CHARS, "") != ""
+
+
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing white space (Unicode aware); null stays null."""
-    return F.regexp_replace(c, STRIP_PATTERN, "")
+    """Remove leading and trailing white space (Unicode aware); null stays null.
+
+    Text that neither starts nor ends with white space (the usual case) is
+    returned as it is without running the regular expression."""
+    clean_ends = _not_space(F.substring(c, 1, 1)) & _not_space(F.substring(c, -1, 1))
+    return F.when(clean_ends, c).otherwise(F.regexp_replace(c, STRIP_PATTERN, ""))
 
 
 def title_case(c: Column) -> Column:

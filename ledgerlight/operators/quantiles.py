@@ -3,11 +3,12 @@
 Spark's ``percentile`` is exact but merges every distinct value into one buffer
 in a single task, and ``percentile_approx`` does not interpolate.  Here each
 value is mapped to an order-preserving 64-bit key and the wanted ranks are
-located 16 bits at a time: every pass is a partially aggregated ``groupBy``
-over (group, key prefix, next digit) restricted to the prefixes still in play,
-so no task ever holds more than 65,536 histogram cells per wanted rank and hot
-values (such as the many zero balances) collapse into one count.  Four passes
-pin each rank to a single value; the result interpolates linearly at position
+located a digit of about 21 bits at a time: every pass is a partially
+aggregated ``groupBy`` over (group, key prefix, next digit) restricted to the
+prefixes still in play, so a task holds at most the distinct digits present
+under one prefix (never more than 2**22 cells per wanted rank), and hot values
+(such as the many zero balances) collapse into one count.  Three passes pin
+each rank to a single value; the result interpolates linearly at position
 ``q * (n - 1)`` of the ascending values, the textbook "linear" method.
 
 Small per-pass state (a handful of rows per group) is written to the run's work
@@ -24,8 +25,8 @@ from pyspark.sql import functions as F
 
 from ledgerlight.session import new_run_folder, write_and_reload
 
-DIGIT_BITS = 16
-PASSES = 64 // DIGIT_BITS
+# Key bits fixed by each pass: three passes pin a 64-bit key.
+DIGIT_WIDTHS = (22, 21, 21)
 # Largest candidate table shipped to every task as a broadcast; bigger ones are shuffled.
 BROADCAST_CANDIDATES = 200_000
 _SIGN_BIT = -(1 << 63)
@@ -124,26 +125,23 @@ def exact_quantiles(
         .withColumn("_frac", F.col("_h") - F.col("_lo").cast("double"))
     )
     targets = write_and_reload(targets, f"{folder}/targets")
+    # at most two wanted ranks per target, so this bounds every candidate table below
+    broadcast_candidates = 2 * targets.count() <= BROADCAST_CANDIDATES
 
     state = (
         targets.select(*g, F.explode(F.array("_lo", "_hi")).alias("_k"))
         .distinct()
         .select(*g, "_k", F.lit(0).cast("long").alias("_p"), F.col("_k").alias("_r"))
     )
-    for i in range(PASSES):
-        last = i == PASSES - 1
-        digit = F.shiftrightunsigned(F.col("_u"), 64 - DIGIT_BITS * (i + 1)).bitwiseAND(
-            (1 << DIGIT_BITS) - 1
-        )
-        prefix = (
-            F.lit(0).cast("long")
-            if i == 0
-            else F.shiftrightunsigned(F.col("_u"), 64 - DIGIT_BITS * i)
-        )
+    fixed = 0
+    for i, width in enumerate(DIGIT_WIDTHS):
+        last = i == len(DIGIT_WIDTHS) - 1
+        digit = F.shiftrightunsigned(F.col("_u"), 64 - fixed - width).bitwiseAND((1 << width) - 1)
+        prefix = F.lit(0).cast("long") if fixed == 0 else F.shiftrightunsigned(F.col("_u"), 64 - fixed)
         rows = keyed.select(*g, "_v", prefix.alias("_p"), digit.alias("_d"))
         if i > 0:
             candidates = state.select(*g, "_p").distinct()
-            if candidates.count() <= BROADCAST_CANDIDATES:
+            if broadcast_candidates:
                 candidates = F.broadcast(candidates)
             rows = rows.join(candidates, on=g + ["_p"], how="left_semi")
         aggs = [F.count(F.lit(1)).alias("_c")]
@@ -162,12 +160,13 @@ def exact_quantiles(
         cols = [
             *g,
             "_k",
-            F.shiftleft(F.col("_p"), DIGIT_BITS).bitwiseOR(F.col("_d")).alias("_p"),
+            F.shiftleft(F.col("_p"), width).bitwiseOR(F.col("_d")).alias("_p"),
             (F.col("_r") - (F.col("_cum") - F.col("_c"))).alias("_r"),
         ]
         if last:
             cols.append("_val")
         state = write_and_reload(picked.select(*cols), f"{folder}/pass{i}")
+        fixed += width
 
     values = state.select(*g, "_k", "_val")
     low = values.select(*g, F.col("_k").alias("_lo"), F.col("_val").alias("_vlo"))

@@ -362,3 +362,82 @@ DASHBOARD_SLICE_KPIS_SQL = PREFIX + (
     "AND list_contains(s.genders, c.Gender) AND list_contains(s.value_segments, c.ValueSegment) "
     "AND list_contains(s.product_counts, c.NumOfProducts) AND c.Age BETWEEN s.age_min AND s.age_max GROUP BY s.slice_id"
 )
+
+IMPUTE_MEDIAN_SQL = PREFIX + (
+    "SELECT t.SourceLine, coalesce(t.CreditScore, f.CreditScore_median) AS CreditScore, "
+    "coalesce(t.Balance, f.Balance_median) AS Balance, coalesce(t.EstimatedSalary, f.EstimatedSalary_median) AS EstimatedSalary "
+    "FROM typed t CROSS JOIN fills f"
+)
+IMPUTE_MODE_SQL = PREFIX + (
+    "SELECT t.SourceLine, coalesce(t.Geography, f.Geography_mode) AS Geography, coalesce(t.Gender, f.Gender_mode) AS Gender "
+    "FROM typed t CROSS JOIN fills f"
+)
+CLIP_OUTLIERS_SQL = PREFIX + (
+    "SELECT SourceLine, CASE WHEN Age < 18 THEN 18 WHEN Age > 100 THEN 100 ELSE Age END AS Age, "
+    "CASE WHEN CreditScore < 300 THEN 300.0 WHEN CreditScore > 850 THEN 850.0 ELSE CreditScore END AS CreditScore, "
+    "CASE WHEN Tenure < 0 THEN 0 WHEN Tenure > 15 THEN 15 ELSE Tenure END AS Tenure, "
+    "CASE WHEN Balance < 0 THEN 0.0 ELSE Balance END AS Balance, "
+    "CASE WHEN EstimatedSalary < 0 THEN 0.0 ELSE EstimatedSalary END AS EstimatedSalary FROM typed"
+)
+OUTLIER_COUNTS_SQL = PREFIX + (
+    "SELECT 'Age_out_of_range' AS rule, count(*) FILTER (WHERE Age < 18 OR Age > 100) AS rows FROM deduped "
+    "UNION ALL SELECT 'CreditScore_out_of_range', count(*) FILTER (WHERE CreditScore < 300 OR CreditScore > 850) FROM deduped "
+    "UNION ALL SELECT 'Balance_negative', count(*) FILTER (WHERE Balance < 0) FROM deduped "
+    "UNION ALL SELECT 'EstimatedSalary_negative', count(*) FILTER (WHERE EstimatedSalary < 0) FROM deduped"
+)
+REJECTED_ROWS_SQL = (
+    "SELECT SourceLine, CustomerId, CASE WHEN CustomerId IS NULL THEN 'null_key' ELSE 'duplicate' END AS reason "
+    "FROM bank_customers_raw WHERE CustomerId IS NULL OR SourceLine > "
+    "(SELECT min(SourceLine) FROM bank_customers_raw r WHERE r.CustomerId = bank_customers_raw.CustomerId)"
+)
+VALUE_SEGMENT_SQL = PREFIX + "SELECT CustomerId, ValueSegment FROM customers"
+LIFE_STAGE_SEGMENT_SQL = PREFIX + "SELECT CustomerId, Age, LifeStageSegment FROM customers"
+HIGH_RISK_FLAG_SQL = PREFIX + "SELECT CustomerId, HighRiskChurn FROM customers"
+PREMIUM_FLAG_SQL = PREFIX + "SELECT CustomerId, PremiumCustomer FROM customers"
+ESTIMATE_REVENUE_SQL = PREFIX + "SELECT CustomerId, EstimatedAnnualRevenue FROM customers"
+SEGMENT_SUMMARY_SQL = PREFIX + (
+    f"SELECT ValueSegment, count(*) AS customers, {_he(_mean4('Balance'), 2)} AS avg_balance, "
+    f"{_he(_mean4('CreditScore'), 2)} AS avg_credit_score, {_he('sum(Exited) / count(Exited)', 2)} AS churn_rate, "
+    f"{_he('sum(NumOfProducts) / count(NumOfProducts)', 2)} AS avg_products FROM customers WHERE ValueSegment IS NOT NULL GROUP BY 1"
+)
+SEGMENT_DISTRIBUTION_SQL = PREFIX + (
+    "SELECT 'ValueSegment' AS segment_type, ValueSegment AS segment, count(*) AS customers FROM customers "
+    "WHERE ValueSegment IS NOT NULL GROUP BY 2 UNION ALL SELECT 'LifeStageSegment', LifeStageSegment, count(*) "
+    "FROM customers WHERE LifeStageSegment IS NOT NULL GROUP BY 2"
+)
+FLAG_PREVALENCE_SQL = PREFIX + (
+    f"SELECT 'HighRiskChurn' AS flag, count(*) FILTER (WHERE HighRiskChurn) AS flagged, "
+    f"{_he('count(*) FILTER (WHERE HighRiskChurn) / count(*)', 3)} * 100.0 AS pct FROM customers "
+    f"UNION ALL SELECT 'PremiumCustomer', count(*) FILTER (WHERE PremiumCustomer), "
+    f"{_he('count(*) FILTER (WHERE PremiumCustomer) / count(*)', 3)} * 100.0 FROM customers"
+)
+ZERO_BALANCE_SHARE_SQL = PREFIX + (
+    f"SELECT count(*) FILTER (WHERE Balance = 0) AS zero_balance_rows, "
+    f"{_he('count(*) FILTER (WHERE Balance = 0) / count(*)', 3)} AS share FROM clean"
+)
+TOP_REVENUE_SEGMENTS_SQL = PREFIX + (
+    "SELECT CAST(row_number() OVER (ORDER BY total_revenue DESC, ValueSegment, LifeStageSegment) AS INTEGER) AS rank, * FROM ("
+    f"SELECT ValueSegment, LifeStageSegment, count(*) AS customers, {_he(_money('EstimatedAnnualRevenue'), 2)} AS total_revenue "
+    "FROM customers WHERE ValueSegment IS NOT NULL AND LifeStageSegment IS NOT NULL GROUP BY 1, 2) "
+    "ORDER BY total_revenue DESC, ValueSegment, LifeStageSegment LIMIT 5"
+)
+REVENUE_HIERARCHY_SQL = PREFIX + (
+    f"SELECT 2 AS level, ValueSegment, LifeStageSegment, count(*) AS customers, {_money('EstimatedAnnualRevenue')} AS total_revenue "
+    "FROM customers WHERE ValueSegment IS NOT NULL AND LifeStageSegment IS NOT NULL GROUP BY 2, 3 "
+    f"UNION ALL SELECT 1, ValueSegment, NULL, count(*), {_money('EstimatedAnnualRevenue')} "
+    "FROM customers WHERE ValueSegment IS NOT NULL AND LifeStageSegment IS NOT NULL GROUP BY 2"
+)
+CHURN_DRIVER_RANKING_SQL = PREFIX + (
+    "SELECT dimension, segment, count(Exited) AS customers, "
+    f"{_he('sum(Exited) / count(Exited)', 4)} AS churn_rate, "
+    f"CASE WHEN any_value(base) <> 0 THEN {_he('(sum(Exited) / count(Exited)) / any_value(base)', 2)} END AS lift_vs_overall "
+    "FROM (SELECT u.dimension, u.segment, u.Exited, b.base FROM ("
+    "SELECT 'Geography' AS dimension, CAST(Geography AS VARCHAR) AS segment, Exited FROM customers "
+    "UNION ALL SELECT 'Gender', CAST(Gender AS VARCHAR), Exited FROM customers "
+    "UNION ALL SELECT 'IsActiveMember', CAST(IsActiveMember AS VARCHAR), Exited FROM customers "
+    "UNION ALL SELECT 'NumOfProducts', CAST(NumOfProducts AS VARCHAR), Exited FROM customers "
+    "UNION ALL SELECT 'HasCrCard', CAST(HasCrCard AS VARCHAR), Exited FROM customers "
+    "UNION ALL SELECT 'LifeStageSegment', CAST(LifeStageSegment AS VARCHAR), Exited FROM customers) u "
+    f"CROSS JOIN (SELECT {_he('sum(Exited) / count(Exited)', 4)} AS base FROM customers) b WHERE u.segment IS NOT NULL) "
+    "GROUP BY 1, 2 HAVING count(Exited) > 0"
+)

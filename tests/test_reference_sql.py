@@ -61,6 +61,23 @@ CASES = {
     "customer_bands": R.CUSTOMER_BANDS_SQL,
     "churn_risk_score": R.CHURN_RISK_SCORE_SQL,
     "dashboard_slice_kpis": R.DASHBOARD_SLICE_KPIS_SQL,
+    "impute_median": R.IMPUTE_MEDIAN_SQL,
+    "impute_mode": R.IMPUTE_MODE_SQL,
+    "clip_outliers": R.CLIP_OUTLIERS_SQL,
+    "outlier_counts": R.OUTLIER_COUNTS_SQL,
+    "rejected_rows": R.REJECTED_ROWS_SQL,
+    "value_segment": R.VALUE_SEGMENT_SQL,
+    "life_stage_segment": R.LIFE_STAGE_SEGMENT_SQL,
+    "high_risk_flag": R.HIGH_RISK_FLAG_SQL,
+    "premium_flag": R.PREMIUM_FLAG_SQL,
+    "estimate_revenue": R.ESTIMATE_REVENUE_SQL,
+    "segment_summary": R.SEGMENT_SUMMARY_SQL,
+    "segment_distribution": R.SEGMENT_DISTRIBUTION_SQL,
+    "flag_prevalence": R.FLAG_PREVALENCE_SQL,
+    "zero_balance_share": R.ZERO_BALANCE_SHARE_SQL,
+    "top_revenue_segments": R.TOP_REVENUE_SEGMENTS_SQL,
+    "revenue_hierarchy": R.REVENUE_HIERARCHY_SQL,
+    "churn_driver_ranking": R.CHURN_DRIVER_RANKING_SQL,
 }
 
 

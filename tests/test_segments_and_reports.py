@@ -9,7 +9,6 @@ from ledgerlight.functions.bins import bucketize
 from ledgerlight.operators import dashboard, segments, windows
 from ledgerlight.operators.quantiles import exact_quantiles, exact_quantile_values
 from ledgerlight.rules import BALANCE_BANDS, CHURN_RISK, LIFE_STAGES, RETENTION_RISK
-from ledgerlight.schema import CLEAN_SCHEMA
 
 CLEAN_ROWS = [
     # CustomerId, Balance, NumOfProducts, Age, HasCrCard, IsActiveMember, Geography, Exited

@@ -2,12 +2,13 @@
 
 Jobs write intermediate stage tables (to cut lineage and to survive the loss of
 executors) under the cluster's shared checkpoint folder, read from the session's
-``spark.checkpoint.dir`` setting.  The library never invents a local folder; a
-caller that runs without that setting (a laptop, a test) must set it first.
+``spark.checkpoint.dir`` setting.
 """
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ def local_session(
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    if checkpoint_dir is not None and checkpoint_folder(spark) is None:
+    if checkpoint_dir is not None:
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
 
@@ -54,8 +55,15 @@ def checkpoint_folder(spark: SparkSession) -> str | None:
 
 
 def work_folder(spark: SparkSession) -> str:
-    """Root under which this library writes its stage tables."""
+    """Root under which this library writes its stage tables.
+
+    On a cluster the folder must be set, since executors do not share local
+    disks.  A single-machine session without one gets a new temporary folder.
+    """
     root = checkpoint_folder(spark)
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="ledgerlight-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "no shared checkpoint folder: set spark.checkpoint.dir (or call "
@@ -76,4 +84,28 @@ def write_and_reload(df: DataFrame, path: str) -> DataFrame:
     stages neither recompute the plan nor depend on executors that held it.
     """
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class StageTables:
+    """The intermediate tables of one run: written once, read back, removed when done."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.folder = new_run_folder(spark, label)
+        self._written: set[str] = set()
+
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` under this run's folder and return the table read back."""
+        table = write_and_reload(df, f"{self.folder}/{name}")
+        self._written.add(name)
+        return table
+
+    def drop(self, *names: str) -> None:
+        """Remove tables that this run wrote and no longer reads."""
+        for name in names:
+            if name not in self._written:
+                raise ValueError(f"{name} was not written by this run")
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._written.discard(name)

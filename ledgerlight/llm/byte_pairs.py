@@ -4,7 +4,7 @@ A text is split by a pattern; each match starts as single bytes, and the pair of
 neighbours with the lowest rank, the leftmost of equals, is merged until none
 has a rank.  A segment tree over the byte positions holds the lowest rank of
 each range, so a merge costs a few updates of logarithmic depth, however long
-the match is.
+the match is.  Its leaves stand for short runs of positions.
 """
 
 from __future__ import annotations
@@ -24,8 +24,10 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: No match of ``SPLIT`` crosses a single space between two other characters.
 _WORD_STARTS = re.compile(r"(?<=\S)(?= \S)")
 _NO_RANK = 1 << 62
+#: Positions of one leaf of the segment tree.
+_LEAF = 16
 #: A worker forgets the ids of words and pieces beyond this number.
-_REMEMBERED = 300_000
+_REMEMBERED = 500_000
 
 
 class Encoder:
@@ -43,39 +45,44 @@ class Encoder:
         whole = self.ranks.get(data)
         if whole is not None:
             return (whole,)
-        size = len(data)
-        ranks, leaves = self.ranks, 1 << (size - 1).bit_length()
+        size, rank_of = len(data), self.ranks.get
         following, before = list(range(1, size + 1)), list(range(-1, size))
-        # a leaf holds rank * leaves + position, so the root is the leftmost lowest rank
-        tree = [_NO_RANK] * (2 * leaves)
+        # each position holds rank * size + position, so the root is the leftmost lowest rank
+        values = [_NO_RANK] * size
         for i in range(size - 1):
-            rank = ranks.get(data[i : i + 2])
+            rank = rank_of(data[i : i + 2])
             if rank is not None:
-                tree[leaves + i] = rank * leaves + i
+                values[i] = rank * size + i
+        leaves = 1 << ((size - 1) // _LEAF).bit_length()
+        tree = [_NO_RANK] * leaves + [min(values[i : i + _LEAF], default=_NO_RANK) for i in range(0, leaves * _LEAF, _LEAF)]
         for node in range(leaves - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
         while tree[1] != _NO_RANK:
-            at = tree[1] % leaves
+            at = tree[1] % size
             gone = following[at]
             end = following[at] = following[gone]
-            before[end] = at
-            changed = [(gone, _NO_RANK)]
-            for left, right in ((at, end), (before[at], at)):
-                if left >= 0:
-                    rank = ranks.get(data[left : following[right]]) if right < size else None
-                    changed.append((left, _NO_RANK if rank is None else rank * leaves + left))
-            for position, value in changed:
-                node = leaves + position
-                tree[node] = value
+            left = before[end] = at
+            values[gone] = values[at] = _NO_RANK
+            if end < size:
+                rank = rank_of(data[at : following[end]])
+                if rank is not None:
+                    values[at] = rank * size + at
+            if at:
+                left = before[at]
+                rank = rank_of(data[left:end])
+                values[left] = _NO_RANK if rank is None else rank * size + left
+            if leaves == 1:
+                tree[1] = min(values)
+                continue
+            for leaf in {left // _LEAF, at // _LEAF, gone // _LEAF}:
+                node = leaves + leaf
+                tree[node] = min(values[leaf * _LEAF : (leaf + 1) * _LEAF])
                 while node > 1:
                     node >>= 1
-                    lower = min(tree[2 * node], tree[2 * node + 1])
-                    if tree[node] == lower:
-                        break
-                    tree[node] = lower
+                    tree[node] = min(tree[2 * node], tree[2 * node + 1])
         found, at = [], 0
         while at < size:
-            found.append(ranks[data[at : following[at]]])
+            found.append(self.ranks[data[at : following[at]]])
             at = following[at]
         return tuple(found)
 

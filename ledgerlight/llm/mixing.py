@@ -96,7 +96,7 @@ def mixing_plan(sized: DataFrame, weights: tuple[float, ...], tables: StageTable
 def mix_documents(docs: DataFrame, weights: tuple[float, ...], tables: StageTables) -> DataFrame:
     """The mixed corpus: the rows of ``docs``, each as often as it is taken.
 
-    An empty table stays empty; a document without words is never taken.
+    An empty table stays empty; a document without words is drawn like any other.
     """
     plan = mixing_plan(tables.keep(sized_documents(docs), "sized"), weights, tables)
     taken = with_plan(docs.select(F.struct("*").alias("_row"), "source", document_mark().alias("mark")), plan)

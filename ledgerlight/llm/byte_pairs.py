@@ -14,6 +14,7 @@ import re
 from hashlib import sha256
 from itertools import chain
 
+import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _NO_RANK = 1 << 62
 #: Positions of one leaf of the segment tree.
 _LEAF = 16
 #: A worker forgets the ids of words and pieces beyond this number.
-_REMEMBERED = 500_000
+_REMEMBERED = 350_000
 
 
 class Encoder:
@@ -128,7 +129,8 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def token_ids(texts: pd.Series) -> pd.Series:
-        return pd.Series([encoder.value.encode(t) if isinstance(t, str) else [] for t in texts], dtype=object)
+        encode = encoder.value.encode
+        return pd.Series([np.array(encode(t) if isinstance(t, str) else [], dtype=np.int32) for t in texts], dtype=object)
 
     return docs.withColumn("token_ids", token_ids("text"))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.bins import bucketize
-from ledgerlight.functions.money import scaled_total
+from ledgerlight.functions.money import rest_total, scaled_total
 from ledgerlight.functions.rounding import round_half_even
 from ledgerlight.operators.churn import churn_rate
 from ledgerlight.operators.segments import risk_score
@@ -81,10 +81,13 @@ def _cell_sums(enriched: DataFrame, extra_keys: dict[str, Column] | None = None)
         F.sum("Exited").alias("churned"),
         F.count("Exited").alias("exited_known"),
         scaled_total(F.col("Balance")).alias("balance_e4"),
+        rest_total(F.col("Balance")).alias("balance_rest"),
         F.count("Balance").alias("balance_known"),
         scaled_total(F.col("CreditScore")).alias("score_e4"),
+        rest_total(F.col("CreditScore")).alias("score_rest"),
         F.count("CreditScore").alias("score_known"),
         scaled_total(F.col("EstimatedAnnualRevenue"), 2).alias("revenue_e2"),
+        rest_total(F.col("EstimatedAnnualRevenue"), 2).alias("revenue_rest"),
         F.count("EstimatedAnnualRevenue").alias("revenue_known"),
     )
 
@@ -101,10 +104,13 @@ def slice_kpis(enriched: DataFrame, slices: DataFrame) -> DataFrame:
         F.sum("churned").alias("churned"),
         F.sum("exited_known").alias("exited_known"),
         F.sum("balance_e4").alias("balance_e4"),
+        F.sum("balance_rest").alias("balance_rest"),
         F.sum("balance_known").alias("balance_known"),
         F.sum("score_e4").alias("score_e4"),
+        F.sum("score_rest").alias("score_rest"),
         F.sum("score_known").alias("score_known"),
         F.sum("revenue_e2").alias("revenue_e2"),
+        F.sum("revenue_rest").alias("revenue_rest"),
     )
     all_slices = slices.select("slice_id")
     joined = all_slices.join(per_slice, "slice_id", "left")
@@ -114,9 +120,9 @@ def slice_kpis(enriched: DataFrame, slices: DataFrame) -> DataFrame:
         F.coalesce(F.col("active"), F.lit(0)).cast("long").alias("active_customers"),
         _ratio(100.0 * F.col("active"), F.col("rows")).alias("active_pct"),
         (100.0 * _ratio(F.col("churned"), F.col("exited_known"))).alias("churn_rate_pct"),
-        _ratio(F.col("balance_e4").cast("double") / 1e4, F.col("balance_known")).alias("avg_balance"),
-        _ratio(F.col("score_e4").cast("double") / 1e4, F.col("score_known")).alias("avg_credit_score"),
-        F.coalesce(F.col("revenue_e2").cast("double") / 1e2, F.lit(0.0)).alias("total_revenue"),
+        _ratio(F.col("balance_e4").cast("double") / 1e4 + F.col("balance_rest"), F.col("balance_known")).alias("avg_balance"),
+        _ratio(F.col("score_e4").cast("double") / 1e4 + F.col("score_rest"), F.col("score_known")).alias("avg_credit_score"),
+        F.coalesce(F.col("revenue_e2").cast("double") / 1e2 + F.col("revenue_rest"), F.lit(0.0)).alias("total_revenue"),
     )
 
 
@@ -149,15 +155,16 @@ def slice_revenue_breakdown(enriched: DataFrame, slices: DataFrame) -> DataFrame
         F.struct(F.lit("Geography").alias("dimension"), F.col("Geography").alias("segment")),
         F.struct(F.lit("ValueSegment").alias("dimension"), F.col("ValueSegment").alias("segment")),
     )
-    stacked = cells.select("slice_id", "rows", "revenue_e2", "revenue_known", F.explode(levels).alias("_l")).select(
-        "slice_id", "_l.dimension", "_l.segment", "rows", "revenue_e2", "revenue_known"
+    stacked = cells.select("slice_id", "rows", "revenue_e2", "revenue_rest", "revenue_known", F.explode(levels).alias("_l")).select(
+        "slice_id", "_l.dimension", "_l.segment", "rows", "revenue_e2", "revenue_rest", "revenue_known"
     ).where(F.col("segment").isNotNull())
     grouped = stacked.groupBy("slice_id", "dimension", "segment").agg(
         F.sum("rows").alias("customers"),
         F.sum("revenue_e2").alias("revenue_e2"),
+        F.sum("revenue_rest").alias("revenue_rest"),
         F.sum("revenue_known").alias("revenue_known"),
     )
-    total = grouped["revenue_e2"].cast("double") / 100.0
+    total = grouped["revenue_e2"].cast("double") / 100.0 + grouped["revenue_rest"]
     mean = F.try_divide(total, F.col("revenue_known").cast("double"))
     is_segment = F.col("dimension") == "ValueSegment"
     return grouped.select(

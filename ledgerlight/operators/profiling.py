@@ -85,8 +85,8 @@ def _stack_numeric(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max per column."""
-    stacked = _stack_numeric(df, columns).where(F.col("value").isNotNull())
+    """count, mean, sample std, min, exact quartiles and max per column; a column without values counts 0."""
+    stacked = _stack_numeric(df, columns)
     moments = stacked.groupBy("column_name").agg(
         F.count("value").alias("count"),
         exact_mean(F.col("value")).alias("mean"),
@@ -94,7 +94,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE) ->
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    quartiles = exact_quantiles(stacked, "value", [0.25, 0.5, 0.75], by=["column_name"], names=["p25", "p50", "p75"])
+    quartiles = exact_quantiles(stacked.where(F.col("value").isNotNull()), "value", [0.25, 0.5, 0.75], by=["column_name"], names=["p25", "p50", "p75"])
     return moments.join(quartiles, "column_name", "left").select(
         "column_name",
         "count",

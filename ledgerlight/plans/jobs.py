@@ -133,11 +133,10 @@ def outlier_counts(spark, data_dir):
 
 
 def export_stage_csv(spark, data_dir):
-    """Write the clean table as a headed CSV folder (twice, to show it replaces) and read it back."""
+    """Write the clean table as a headed CSV folder and read it back."""
     clean = _stages(spark, data_dir).clean
     location = new_run_folder(spark, "export") + "/clean_customers_csv"
     sinks.export_csv(clean, location)
-    sinks.export_csv(clean, location)
     return sinks.read_csv_export(spark, location, CLEAN_SCHEMA)
 
 
@@ -154,7 +153,6 @@ def segment_customers(spark, data_dir):
 def load_customers_table(spark, data_dir):
     location = new_run_folder(spark, "published") + "/customers"
     customers = _customers(spark, data_dir)
-    sinks.publish_table(customers, catalog.CUSTOMERS_TABLE, location)
     return sinks.publish_table(customers, catalog.CUSTOMERS_TABLE, location)
 
 
@@ -224,6 +222,10 @@ def churn_by_geography(spark, data_dir):
     return churn.churn_by(_customers(spark, data_dir), "Geography")
 
 
+def churn_by_value_segment(spark, data_dir):
+    return churn.churn_by(_customers(spark, data_dir), "ValueSegment")
+
+
 def churn_by_gender(spark, data_dir):
     return churn.churn_by(_customers(spark, data_dir), "Gender")
 
@@ -508,9 +510,7 @@ def adhoc_sql(spark, data_dir):
 
 
 def business_report_pack(spark, data_dir):
-    customers = _customers(spark, data_dir)
-    catalog.business_report_pack(spark, customers, data_dir)
-    return catalog.business_report_pack(spark, customers, data_dir)
+    return catalog.business_report_pack(spark, _customers(spark, data_dir), data_dir)
 
 
 # ---- continuous intake, model, synthetic inputs -------------------------------------------
@@ -518,9 +518,8 @@ def business_report_pack(spark, data_dir):
 def stream_first_records(spark, data_dir):
     """Read the extract as a stream, keep the first line per customer, return the table."""
     folder = new_run_folder(spark, "first-records")
-    return run_first_records(
-        spark, data_dir, f"{folder}/table", f"{folder}/checkpoint", file_glob=f"{RAW_TABLE}*.parquet"
-    )
+    source = table_path(data_dir, RAW_TABLE) + "*"  # one file or a folder of part files
+    return run_first_records(spark, source, f"{folder}/table", f"{folder}/checkpoint")
 
 
 def churn_model_fit(spark, data_dir):

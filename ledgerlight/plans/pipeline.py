@@ -14,10 +14,11 @@ tables instead of recomputing them.
 
 from __future__ import annotations
 
-import os
 import threading
+import uuid
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -114,20 +115,22 @@ _REGISTRY: dict[tuple, CustomerStages] = {}
 _LOCK = threading.Lock()
 
 
-def _signature(path: str) -> tuple:
-    """Cheap identity of the input so a changed extract is never served stale."""
+def _signature(spark: SparkSession, path: str) -> tuple:
+    """Names, sizes and times of the input's files, so a changed extract is never served stale.
+
+    The file system that Spark reads from is asked; if it cannot tell, the
+    signature is a new one, and nothing is reused.
+    """
     try:
-        if os.path.isdir(path):
-            entries = sorted(
-                (name, st.st_size, st.st_mtime_ns)
-                for name in os.listdir(path)
-                for st in [os.stat(os.path.join(path, name))]
-            )
-            return tuple(entries)
-        st = os.stat(path)
-        return (st.st_size, st.st_mtime_ns)
-    except OSError:
-        return ()
+        target = spark._jvm.org.apache.hadoop.fs.Path(path)
+        found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listFiles(target, True)
+        files = []
+        while found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+        return tuple(sorted(files))
+    except Py4JJavaError:
+        return (uuid.uuid4().hex,)
 
 
 def stages_for(spark: SparkSession, raw_path: str, fmt: str = "parquet") -> CustomerStages:
@@ -137,7 +140,7 @@ def stages_for(spark: SparkSession, raw_path: str, fmt: str = "parquet") -> Cust
         spark.sparkContext.getCheckpointDir(),
         raw_path,
         fmt,
-        _signature(raw_path),
+        _signature(spark, raw_path),
     )
     with _LOCK:
         stages = _REGISTRY.get(key)

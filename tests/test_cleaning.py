@@ -9,23 +9,18 @@ from ledgerlight.functions.text import strip_space, title_case
 
 def test_dirty_fixture_cleans_as_expected(spark):
     raw = raw_frame(spark, [
-        customer(1, Surname="Smith", CreditScore="700", Geography="france", Gender="male", Age="30", Tenure="2",
-                 Balance="$1,000.00", NumOfProducts="1", HasCrCard="1", IsActiveMember="1", EstimatedSalary="50000", Exited="0"),
-        customer(2, Surname="Jones", CreditScore=None, Geography="GERMANY", Gender="Female", Age="45", Tenure="5",
-                 Balance="50000.0", NumOfProducts="2", HasCrCard="0", IsActiveMember="0", EstimatedSalary="60000", Exited="1"),
-        customer(3, Surname="Doe", CreditScore="-20", Geography=" Spain ", Gender="Female", Age="130", Tenure="8",
-                 Balance="0.0", NumOfProducts="1", HasCrCard="1", IsActiveMember="1", EstimatedSalary="70000", Exited="0"),
-        customer(4, Surname="Lee", CreditScore="900", Geography="France", Gender="Male", Age="60", Tenure="3",
-                 Balance=None, NumOfProducts="3", HasCrCard="1", IsActiveMember="0", EstimatedSalary="80000", Exited="1"),
-        customer(4, Surname="Lee", CreditScore="900", Geography="France", Gender="Male", Age="60", Tenure="3",
-                 Balance=None, NumOfProducts="3", HasCrCard="1", IsActiveMember="0", EstimatedSalary="80000", Exited="1"),
+        customer(21, CreditScore="655", Geography="spain ", Gender="FEMALE", Age="41", Balance="$2,500.50"),
+        customer(22, CreditScore="n/a", Geography=" GERMANY", Gender="male ", Age="52", Balance="900.0"),
+        customer(23, CreditScore="-8", Geography="France", Gender=None, Age="140", Balance="-40.0"),
+        customer(24, CreditScore="880", Geography="france", Gender="Male", Age="33", Balance=None),
+        customer(22, CreditScore="n/a", Geography="Germany", Gender="Male", Age="53", Balance="900.0"),
     ])
     got = {r.CustomerId: r for r in cleaning.clean_extract(raw).collect()}
     expected = {
-        1: (700.0, "France", "Male", 30, 1000.0),
-        2: (800.0, "Germany", "Female", 45, 50000.0),
-        3: (300.0, "Spain", "Female", 100, 0.0),
-        4: (850.0, "France", "Male", 60, 1000.0),
+        21: (655.0, "Spain", "Female", 41, 2500.5),
+        22: (655.0, "Germany", "Male", 52, 900.0),
+        23: (300.0, "France", "Male", 100, 0.0),
+        24: (850.0, "France", "Male", 33, 900.0),
     }
     assert set(got) == set(expected)
     for cid, (score, geo, gender, age, balance) in expected.items():
@@ -35,9 +30,6 @@ def test_dirty_fixture_cleans_as_expected(spark):
 
 def test_text_rules(spark):
     rows = [("\tFRANCE\t",), (" nan  ",), ("guinea-BISSAU",), (None,), (" Spain",), ("FEMALE ",)]
-    df = spark.createDataFrame(rows, "v string")
-    got = [r[0] for r in df.select(cleaning.standardized_text_columns()["Geography"].alias("x")
-                                   if False else F.col("v")).collect()]
     std = raw_frame(spark, [customer(i, Geography=v[0], Surname=v[0]) for i, v in enumerate(rows)])
     out = cleaning.standardize_text(std).orderBy("SourceLine").collect()
     assert [r.Geography for r in out] == ["France", None, "Guinea-Bissau", None, "Spain", "Female"]

@@ -12,28 +12,20 @@ from ledgerlight.rules import BALANCE_BANDS, CHURN_RISK, LIFE_STAGES, RETENTION_
 
 CLEAN_ROWS = [
     # CustomerId, Balance, NumOfProducts, Age, HasCrCard, IsActiveMember, Geography, Exited
-    (1, 0.0, 1, 22, 1, 1, "France", 0),
-    (2, 10000.0, 1, 33, 0, 0, "Germany", 1),
-    (3, 50000.0, 2, 44, 1, 1, "Spain", 0),
-    (4, 80000.0, 2, 55, 1, 0, "France", 1),
-    (5, 120000.0, 3, 66, 0, 1, "Germany", 0),
-    (6, 150000.0, 1, 77, 1, 0, "Spain", 1),
-    (7, 200000.0, 4, 28, 1, 1, "France", 0),
-    (8, 30000.0, 2, 39, 0, 1, "Germany", 0),
-    (9, 60000.0, 1, 50, 1, 0, "Spain", 1),
-    (10, 90000.0, 2, 61, 1, 1, "France", 0),
+    (21, 0.0, 2, 30, 0, 1, "Spain", 0),
+    (22, 20000.0, 1, 58, 1, 0, "France", 1),
+    (23, 40000.0, 1, 35, 0, 1, "Germany", 0),
+    (24, 100000.0, 3, 60, 1, 1, "France", 1),
+    (25, 180000.0, 1, 34, 1, 1, "Spain", 0),
+    (26, 300000.0, 1, 77, 1, 1, "Germany", 0),
 ]
 EXPECTED = {
-    1: ("Low-Value", "Young Professional", False, False, 368.0),
-    2: ("Low-Value", "Young Professional", True, False, 400.0),
-    3: ("High-Value", "Established", False, False, 1748.0),
-    4: ("High-Value", "Established", False, False, 2120.0),
-    5: ("High-Value", "Senior", False, False, 3450.0),
-    6: ("High-Value", "Senior", True, False, 3320.0),
-    7: ("High-Value", "Young Professional", False, True, 5658.0),
-    8: ("Low-Value", "Established", False, False, 1150.0),
-    9: ("Medium-Value", "Established", True, False, 1520.0),
-    10: ("High-Value", "Senior", False, False, 2668.0),
+    21: ("Low-Value", "Young Professional", False, False, 460.0),
+    22: ("Low-Value", "Established", True, False, 720.0),
+    23: ("Medium-Value", "Established", False, False, 1150.0),
+    24: ("High-Value", "Senior", False, False, 3128.0),
+    25: ("High-Value", "Young Professional", False, False, 4508.0),
+    26: ("High-Value", "Senior", False, True, 7268.0),
 }
 
 
@@ -45,7 +37,7 @@ def clean_fixture(spark):
 
 def test_clean_fixture_segments_and_revenue(clean_fixture):
     t = segments.balance_thresholds(clean_fixture)
-    assert (t.low, t.high, t.premium) == pytest.approx((35000.0, 112500.0, 155000.0))
+    assert (t.low, t.high, t.premium) == pytest.approx((25000.0, 160000.0, 240000.0))
     out = segments.add_revenue(segments.add_segments(clean_fixture, t)).collect()
     got = {r.CustomerId: (r.ValueSegment, r.LifeStageSegment, r.HighRiskChurn, r.PremiumCustomer, r.EstimatedAnnualRevenue)
            for r in out}

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import base64
 import re
+from array import array
 from hashlib import sha256
 from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,8 +40,7 @@ class Encoder:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._pattern = regex.compile(SPLIT)
-        self._pieces: dict[str, tuple[int, ...]] = {}
-        self._words: dict[str, tuple[int, ...]] = {}
+        self._known: dict[str, tuple[int, ...]] = {}  # of words, and of matches of the pattern
 
     def merge(self, data: bytes) -> tuple[int, ...]:
         """The token ids of one match of the pattern."""
@@ -87,27 +88,21 @@ class Encoder:
             at = following[at]
         return tuple(found)
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = self.merge(piece.encode("utf-8", "surrogatepass"))
-            if len(piece) < 40:
-                if len(self._pieces) >= _REMEMBERED:
-                    self._pieces.clear()
-                self._pieces[piece] = ids
-        return ids
-
     def _word(self, word: str) -> tuple[int, ...]:
-        ids = tuple(chain.from_iterable(map(self._piece, self._pattern.findall(word))))
+        pieces = self._pattern.findall(word)
+        if len(pieces) == 1:
+            ids = self.merge(word.encode("utf-8", "surrogatepass"))
+        else:
+            ids = tuple(chain.from_iterable([self._known.get(piece) or self._word(piece) for piece in pieces]))
         if len(word) < 40:
-            if len(self._words) >= _REMEMBERED:
-                self._words.clear()
-            self._words[word] = ids
+            if len(self._known) >= _REMEMBERED:
+                self._known.clear()
+            self._known[word] = ids
         return ids
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text; none for an empty one."""
-        known = self._words.get
+        known = self._known.get
         ids: list[int] = []
         for word in _WORD_STARTS.split(text):
             ids += known(word) or self._word(word)
@@ -127,10 +122,13 @@ def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """``docs`` with ``token_ids`` of the whole text, by a vocabulary file; a null text has none."""
     encoder = docs.sparkSession.sparkContext.broadcast(Encoder(read_ranks(vocabulary)))
 
-    @F.pandas_udf("array<int>")
-    def token_ids(texts: pd.Series) -> pd.Series:
-        encode = encoder.value.encode
-        return pd.Series([np.array(encode(t) if isinstance(t, str) else [], dtype=np.int32) for t in texts], dtype=object)
+    @F.arrow_udf("array<int>")
+    def token_ids(texts: pa.Array) -> pa.Array:
+        ids, ends = array("i"), array("i", [0])
+        for text in texts:
+            ids.extend(encoder.value.encode(text.as_py() or ""))
+            ends.append(len(ids))
+        return pa.ListArray.from_arrays(pa.array(np.asarray(ends)), pa.array(np.asarray(ids)))
 
     return docs.withColumn("token_ids", token_ids("text"))
 

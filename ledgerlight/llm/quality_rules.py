@@ -140,5 +140,6 @@ def assess_documents(docs: DataFrame) -> DataFrame:
 
 def clean_documents(docs: DataFrame) -> DataFrame:
     """The documents that pass, without their failed lines; ``n_chars`` follows the text."""
-    cleaned = docs.withColumn("text", cleaned_text("text")).filter(F.col("text").isNotNull())
+    # a deterministic function would run a second time for the filter
+    cleaned = docs.withColumn("text", cleaned_text.asNondeterministic()("text")).filter(F.col("text").isNotNull())
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

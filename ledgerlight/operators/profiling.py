@@ -8,9 +8,8 @@ stays distributed.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import exact_mean
@@ -59,15 +58,14 @@ STATUS_LABELS = (
 )
 
 
+def status_label(column: str) -> Column:
+    """The label of a flag's value; null for an unlisted one."""
+    return F.coalesce(*[F.when(F.col(column) == value, F.lit(text)) for value, text in dict(STATUS_LABELS)[column]])
+
+
 def status_split(df: DataFrame) -> DataFrame:
     """Counts and unrounded shares of the labelled values of two flags."""
-    parts = []
-    for column, labels in STATUS_LABELS:
-        label = None
-        for value, text in labels:
-            cond = F.col(column) == value
-            label = F.when(cond, F.lit(text)) if label is None else label.when(cond, F.lit(text))
-        parts.append(F.struct(F.lit(column).alias("column_name"), label.alias("label")))
+    parts = [F.struct(F.lit(column).alias("column_name"), status_label(column).alias("label")) for column, _ in STATUS_LABELS]
     stacked = df.select(F.explode(F.array(*parts)).alias("_s")).select("_s.*").where(F.col("label").isNotNull())
     counts = stacked.groupBy("column_name", "label").agg(F.count(F.lit(1)).alias("rows"))
     totals = stacked.groupBy("column_name").agg(F.count(F.lit(1)).alias("_total"))
@@ -117,42 +115,36 @@ def zero_balance_share(df: DataFrame) -> DataFrame:
     )
 
 
-def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
-    """Equal-width bins from minimum to maximum; the maximum lands in the last bin,
-    empty bins are listed, and a constant column gives one bin."""
-    spark = df.sparkSession
-    stats = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
-    lo, hi = stats["lo"], stats["hi"]
-    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    if lo is None:
-        return spark.range(0).select(
-            F.lit(column).alias("column_name"), F.lit(0).cast("int").alias("bin"),
-            F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
-            F.lit(0).cast("long").alias("rows"),
-        )
-    lo, hi = float(lo), float(hi)
-    if lo == hi:
-        return values.agg(F.count(F.lit(1)).alias("rows")).select(
-            F.lit(column).alias("column_name"), F.lit(0).cast("int").alias("bin"),
-            F.lit(lo).alias("lower"), F.lit(lo).alias("upper"), "rows",
-        )
-    k = bins
-    width = hi - lo
-    counts = values.select(
-        F.least(F.floor((F.col("x") - lo) * k / width), F.lit(k - 1)).cast("int").alias("bin")
-    ).groupBy("bin").agg(F.count(F.lit(1)).alias("rows"))
-    all_bins = spark.range(k).select(F.col("id").cast("int").alias("bin"))
-    return all_bins.join(F.broadcast(counts), "bin", "left").select(
-        F.lit(column).alias("column_name"),
-        "bin",
-        (F.lit(lo) + F.col("bin") * width / k).alias("lower"),
-        (F.lit(lo) + (F.col("bin") + 1) * width / k).alias("upper"),
-        F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows"),
-    )
+def bounds_of(columns: Sequence[str]) -> list[Column]:
+    """Aggregates ``<column>_min`` and ``<column>_max`` of each column."""
+    return [f(F.col(c).cast("double")).alias(f"{c}_{name}") for c in columns for name, f in (("min", F.min), ("max", F.max))]
 
 
-def histograms(df: DataFrame, spec: Sequence[tuple[str, int]] = HISTOGRAM_BINS) -> DataFrame:
-    return reduce(DataFrame.unionByName, [histogram(df, c, k) for c, k in spec])
+def histograms(df: DataFrame, spec: Sequence[tuple[str, int]] = HISTOGRAM_BINS, bounds: Row | None = None) -> DataFrame:
+    """Equal-width bins per column from its minimum to its maximum.
+
+    The maximum lands in the last bin, empty bins are listed, a constant column has one
+    bin and a column without values none.  All columns are counted in one pass, after
+    one for ``bounds`` where they are not given.
+    """
+    bounds = bounds or df.agg(*bounds_of([c for c, _ in spec])).first()
+    edges, places = [], []
+    for column, bins in spec:
+        low, high = bounds[f"{column}_min"], bounds[f"{column}_max"]
+        if low is None:
+            continue
+        bins, width, x = (bins if high > low else 1), high - low, F.col(column).cast("double")
+        place = F.least(F.floor((x - low) * bins / width), F.lit(bins - 1)) if width else F.lit(0)
+        places.append(F.struct(F.lit(column).alias("column_name"), F.when(x.isNotNull(), place).cast("int").alias("bin")))
+        edges += [(column, b, low + b * width / bins, low + (b + 1) * width / bins) for b in range(bins)]
+    listed = df.sparkSession.createDataFrame(edges, "column_name string, bin int, lower double, upper double")
+    if not edges:
+        return listed.withColumn("rows", F.lit(0).cast("long"))
+    counts = df.select(F.inline(F.array(*places))).where("bin is not null").groupBy("column_name", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    # no more rows than the bins asked for
+    return listed.join(F.broadcast(counts), ["column_name", "bin"], "left").select(
+        "column_name", "bin", "lower", "upper", F.coalesce("rows", F.lit(0)).cast("long").alias("rows")
+    )
 
 
 def box_stats(df: DataFrame, group: str = "Geography", value: str = "CreditScore") -> DataFrame:

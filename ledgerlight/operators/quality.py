@@ -27,18 +27,18 @@ def _rule(name: str, violations: Column, unexpected: Column | None = None) -> Co
 def validate_quality(clean: DataFrame) -> DataFrame:
     """Six rules over the clean table, one row each, with the offending categories.
 
-    One aggregate computes every count; the unexpected categories are gathered
-    as distinct sets (their size is the number of distinct bad values, not of
-    rows).
+    One aggregate computes every count but the distinct one, which alone needs a
+    shuffle of the keys; the unexpected categories are gathered as distinct sets
+    (their size is the number of distinct bad values, not of rows).
     """
     geo_bad = F.col("Geography").isNull() | ~F.col("Geography").isin(list(ALLOWED_GEOGRAPHY))
     gender_bad = F.col("Gender").isNull() | ~F.col("Gender").isin(list(ALLOWED_GENDER))
     nulls = reduce(lambda a, b: a + b, [F.col(c).isNull().cast("long") for c in clean.columns])
     lo_age, hi_age = CLIP_BOUNDS.age
     lo_cs, hi_cs = CLIP_BOUNDS.credit_score
+    # a null key is a row without a distinct key, so it counts as a violation too
+    keys = clean.agg((F.count(F.lit(1)) - F.count_distinct(F.col(KEY_COLUMN))).alias("dup_keys"))
     stats = clean.agg(
-        (F.count(F.lit(1)) - F.count_distinct(F.col(KEY_COLUMN))).alias("dup_keys"),
-        F.count_if(F.col(KEY_COLUMN).isNull()).alias("null_keys"),
         F.sum(nulls).alias("null_cells"),
         F.count_if(geo_bad).alias("geo"),
         F.count_if(gender_bad).alias("gender"),
@@ -47,25 +47,19 @@ def validate_quality(clean: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set(F.when(geo_bad, F.col("Geography")))).alias("geo_values"),
         F.array_sort(F.collect_set(F.when(gender_bad, F.col("Gender")))).alias("gender_values"),
     )
-    # count_distinct skips a null key, so a null key also counts as a repeat of nothing:
-    # rows minus distinct non-null keys, as the rule is defined.
     rules = F.array(
-        _rule("unique_customer_id", F.col("dup_keys")),
         _rule("no_nulls", F.coalesce(F.col("null_cells"), F.lit(0))),
         _rule("allowed_geography", F.col("geo"), F.col("geo_values")),
         _rule("allowed_gender", F.col("gender"), F.col("gender_values")),
         _rule("age_range", F.col("age")),
         _rule("credit_score_range", F.col("score")),
     )
-    return stats.select(F.explode(rules).alias("_r")).select(
+    found = keys.select(_rule("unique_customer_id", F.col("dup_keys")).alias("_r")).unionByName(stats.select(F.explode(rules).alias("_r")))
+    return found.select(
         "_r.rule", "_r.violations", (F.col("_r.violations") == 0).alias("passed"), "_r.unexpected_values"
     )
 
 
-def failed_rule_count(clean: DataFrame) -> int:
-    return validate_quality(clean).where(~F.col("passed")).count()
-
-
 def _check(name: str, column: str, failing: Column) -> Column:
     return F.struct(F.lit(name).alias("check"), F.lit(column).alias("column_name"),
                     F.count_if(F.coalesce(failing, F.lit(False))).alias("violations"))
@@ -137,10 +131,10 @@ def duplicate_count(raw: DataFrame) -> DataFrame:
     return raw.agg((F.count(F.lit(1)) - F.lit(distinct_records)).cast("long").alias("duplicate_rows"))
 
 
-def outlier_counts(before_clip: DataFrame) -> DataFrame:
-    flags = outlier_flags()
-    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.count_if(cond).alias("rows")) for name, cond in flags.items()])
-    return before_clip.agg(rows.alias("_o")).select(F.explode("_o").alias("_o")).select("_o.*")
+def outlier_counts(flagged: DataFrame) -> DataFrame:
+    """Rows per outlier rule, from a table that holds the flags of ``outlier_flags`` by name."""
+    rows = F.array(*[F.struct(F.lit(name).alias("rule"), F.count_if(F.col(name)).alias("rows")) for name in outlier_flags()])
+    return flagged.agg(rows.alias("_o")).select(F.explode("_o").alias("_o")).select("_o.*")
 
 
 def rejected_lines(raw: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def rank_within_groups(
     tie-break) of every row within ``group`` (see module doc).
 
     ``tie_break`` must be unique per row; a null group is a group of its own.
-    Columns in ``keep`` are carried through by a join on ``tie_break``.
+    ``keep`` names further columns of the result.  The group and the value are at hand if
+    they are text and double; others are fetched by a join on ``tie_break``.
     """
     spark = df.sparkSession
     folder = new_run_folder(spark, "ranks")
@@ -147,7 +148,13 @@ def rank_within_groups(
         position.alias("position"),
         F.when(n > 1, less.cast("double") / (n - 1).cast("double")).otherwise(F.lit(0.0)).alias("pct_rank"),
         quartile.cast("int").alias("quartile"),
+        F.when(F.col("_g") != "0", F.substr("_g", F.lit(2))).alias("_group"),
+        F.col("_b").alias("_value"),
     )
+    at_hand = {name: own for name, kind, own in ((group, "string", "_group"), (value, "double", "_value")) if dict(df.dtypes)[name] == kind}
+    if set(keep) <= {tie_break, *at_hand}:
+        return ranked.select(tie_break, *[F.col(at_hand[c]).alias(c) for c in keep if c != tie_break], "position", "pct_rank", "quartile")
+    ranked = ranked.drop("_group", "_value")
     carried = df.select(tie_break, *[c for c in keep if c != tie_break])
     return carried.join(ranked, tie_break)
 

@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.bins import bucketize
 from ledgerlight.operators import churn, cleaning, dashboard, model, portfolio, profiling, quality, revenue, segments
 from ledgerlight.operators.quantiles import approx_quantiles, exact_quantiles
-from ledgerlight.plans import catalog, questions, reports
+from ledgerlight.plans import catalog, pipeline, questions, reports
 from ledgerlight.plans.pipeline import CustomerStages, stages_in
 from ledgerlight.rules import AGE_BANDS, BALANCE_BANDS, CHURN_RISK, RETENTION_RISK, TENURE_BANDS
 from ledgerlight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMN
-from ledgerlight.session import new_run_folder
+from ledgerlight.session import StageTables, new_run_folder
 from ledgerlight.sources import sinks, synthetic
-from ledgerlight.streaming.first_records import run_first_records
 from ledgerlight.sources.extract import RAW_TABLE, read_dashboard_slices, read_raw_extract, table_path
+from ledgerlight.sources.outputs import outputs_of
+from ledgerlight.streaming.first_records import run_first_records
 
 
 def _stages(spark: SparkSession, data_dir: str) -> CustomerStages:
@@ -94,27 +95,30 @@ def clip_outliers(spark, data_dir):
 
 
 def clean_customers(spark, data_dir):
-    return _stages(spark, data_dir).clean
+    """Rebuild and publish the clean table, its quality rules and the cleaning report."""
+    stages, _ = pipeline.audited_stages(spark, table_path(data_dir, RAW_TABLE), outputs_of(spark, data_dir))
+    return stages.clean
 
 
 def cleaning_report(spark, data_dir):
-    return reports.cleaning_report(_stages(spark, data_dir))
+    return _stages(spark, data_dir).report
 
 
 def validate_quality(spark, data_dir):
-    return quality.validate_quality(_stages(spark, data_dir).clean)
+    return _stages(spark, data_dir).validation
 
 
 def schema_contract(spark, data_dir):
-    return quality.schema_contract(_customers(spark, data_dir))
+    """Publish the customers with their declared types, and list what breaks the declared schema."""
+    customers = _customers(spark, data_dir)
+    outputs_of(spark, data_dir).publish(quality.declared_types_export(customers), "customers_declared_types")
+    return quality.schema_contract(customers)
 
 
 def rejected_rows(spark, data_dir):
     """Quarantine the rejected lines (all raw columns) and list them with the reason."""
     rejected = quality.rejected_lines(read_raw(spark, data_dir))
-    location = new_run_folder(spark, "quarantine")
-    rejected.write.parquet(location)
-    return spark.read.parquet(location).select(ORDER_COLUMN, "CustomerId", "reason")
+    return outputs_of(spark, data_dir).publish(rejected, "rejected_lines").select(ORDER_COLUMN, "CustomerId", "reason")
 
 
 def null_profile(spark, data_dir):
@@ -128,32 +132,34 @@ def duplicate_count(spark, data_dir):
 
 
 def outlier_counts(spark, data_dir):
-    stages = _stages(spark, data_dir)
-    return quality.outlier_counts(cleaning.deduplicated_filled(stages.typed, stages.fills))
+    return _stages(spark, data_dir).outliers
 
 
 def export_stage_csv(spark, data_dir):
-    """Write the clean table as a headed CSV folder and read it back."""
-    clean = _stages(spark, data_dir).clean
-    location = new_run_folder(spark, "export") + "/clean_customers_csv"
-    sinks.export_csv(clean, location)
+    """Write the clean table as a headed CSV folder, the newest version of the export, and read it back."""
+    outputs = outputs_of(spark, data_dir)
+    location = outputs.new_version("clean_customers_csv")
+    sinks.export_csv(_stages(spark, data_dir).clean, location)
+    outputs.finish(location)
     return sinks.read_csv_export(spark, location, CLEAN_SCHEMA)
 
 
 # ---- segments and pricing ---------------------------------------------------------------
 
 def enrich_customers(spark, data_dir):
-    return _customers(spark, data_dir)
+    """The whole batch job from scratch: publish every output and return the priced customers."""
+    return pipeline.refresh_customers(spark, table_path(data_dir, RAW_TABLE), outputs_of(spark, data_dir))
 
 
 def segment_customers(spark, data_dir):
-    return _stages(spark, data_dir).segmented
+    return outputs_of(spark, data_dir).publish(_stages(spark, data_dir).segmented, "segmented_customers")
 
 
 def load_customers_table(spark, data_dir):
-    location = new_run_folder(spark, "published") + "/customers"
-    customers = _customers(spark, data_dir)
-    return sinks.publish_table(customers, catalog.CUSTOMERS_TABLE, location)
+    """Publish the priced customers and point the name ``customers`` at them."""
+    published = outputs_of(spark, data_dir).publish(_customers(spark, data_dir), catalog.CUSTOMERS_TABLE)
+    published.createOrReplaceTempView(catalog.CUSTOMERS_TABLE)
+    return spark.table(catalog.CUSTOMERS_TABLE)
 
 
 def value_segment(spark, data_dir):
@@ -315,7 +321,7 @@ def segment_deep_dive(spark, data_dir):
 
 
 def eda_profile(spark, data_dir):
-    return reports.eda_profile(_customers(spark, data_dir))
+    return reports.eda_profile(_customers(spark, data_dir), StageTables(spark, "profile"))
 
 
 def filter_domains(spark, data_dir):
@@ -523,10 +529,11 @@ def stream_first_records(spark, data_dir):
 
 
 def churn_model_fit(spark, data_dir):
-    """Fit the churn classifier on the priced customers, save it, score everyone."""
-    customers = _customers(spark, data_dir)
-    folder = new_run_folder(spark, "churn-model")
-    fitted = model.fit_churn_model(customers, f"{folder}/model")
+    """Fit the churn classifier on the priced customers, publish it, score everyone."""
+    customers, outputs = _customers(spark, data_dir), outputs_of(spark, data_dir)
+    location = outputs.new_version("churn_model")
+    fitted = model.fit_churn_model(customers, location)
+    outputs.finish(location)
     return model.score_customers(fitted, customers)
 
 
@@ -536,8 +543,3 @@ def inject_defects(spark, data_dir, seed: int = 42):
 
 def append_duplicates(spark, data_dir, seed: int = 42):
     return synthetic.append_duplicates(_stages(spark, data_dir).clean, 120, seed)
-
-
-def full_refresh(spark, data_dir):
-    """Run the whole batch job from scratch (no shared stages) and return the table."""
-    return CustomerStages(spark, table_path(data_dir, RAW_TABLE)).enriched

@@ -20,58 +20,65 @@ from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql import functions as F
 
 from ledgerlight.operators.cleaning import (
     FillValues,
     clip_outliers,
     deduplicated_filled,
     fill_values,
+    outlier_flags,
     typed_lines,
 )
+from ledgerlight.operators.quality import outlier_counts, validate_quality
 from ledgerlight.operators.segments import (
     BalanceThresholds,
     add_revenue,
     add_segments,
     balance_thresholds,
 )
+from ledgerlight.plans.reports import cleaning_report
 from ledgerlight.schema import (
     CLEAN_COLUMNS,
     ENRICHED_COLUMNS,
     ORDER_COLUMN,
     SEGMENTED_COLUMNS,
 )
-from ledgerlight.session import new_run_folder, write_and_reload
+from ledgerlight.session import StageTables
 from ledgerlight.sources.extract import RAW_TABLE, read_raw_extract, table_path
+from ledgerlight.sources.outputs import Outputs
 
 
 def fan_out(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has cores.
+    """Spread a scan whose rows arrive in fewer splits than the cluster has cores.
 
-    Parsing the extract is CPU-bound; a file written as one row group would
-    otherwise be parsed by one task.  A large extract has far more splits than
-    cores and is left as it is.
+    Parsing the extract is CPU-bound, and a row group is read by one task however many
+    splits its file has, so the splits that hold rows are counted.  The count
+    reads the files' footers only.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    filled = df.select(F.spark_partition_id().alias("split")).distinct().count()
+    return df.repartition(cores) if filled < cores else df
 
 
 class CustomerStages:
-    """Lazily built, written and reloaded stage tables of one extract."""
+    """Lazily built, written and reloaded stage tables of one extract.
 
-    def __init__(self, spark: SparkSession, raw_path: str, fmt: str = "parquet"):
-        self.spark = spark
+    With ``outputs`` the tables that last beyond the session are published there.
+    """
+
+    def __init__(self, spark: SparkSession, raw_path: str, fmt: str = "parquet", outputs: Outputs | None = None):
         self.raw_path = raw_path
         self.fmt = fmt
-        self._folder: str | None = None
+        self.spark = spark
+        self.outputs = outputs
+        self._tables: StageTables | None = None
 
-    @property
-    def folder(self) -> str:
-        if self._folder is None:
-            self._folder = new_run_folder(self.spark, "stages")
-        return self._folder
+    def _keep(self, df: DataFrame, name: str, lasting: bool = True) -> DataFrame:
+        if self.outputs is not None and lasting:
+            return self.outputs.publish(df, name)
+        self._tables = self._tables or StageTables(self.spark, "stages")
+        return self._tables.keep(df, name)
 
     @property
     def raw(self) -> DataFrame:
@@ -80,7 +87,7 @@ class CustomerStages:
     @cached_property
     def typed(self) -> DataFrame:
         """Every delivered line after the text and type stages (written once)."""
-        return write_and_reload(typed_lines(self.raw), f"{self.folder}/typed")
+        return self._keep(typed_lines(self.raw), "typed", lasting=False)
 
     @cached_property
     def fills(self) -> FillValues:
@@ -88,27 +95,40 @@ class CustomerStages:
 
     @cached_property
     def clean_with_order(self) -> DataFrame:
-        """Clean customers plus the SourceLine of the kept line."""
-        kept = clip_outliers(deduplicated_filled(self.typed, self.fills))
-        return write_and_reload(kept.select(ORDER_COLUMN, *CLEAN_COLUMNS), f"{self.folder}/clean")
+        """Clean customers plus the SourceLine of the kept line and what was clipped in it."""
+        kept = deduplicated_filled(self.typed, self.fills).withColumns(outlier_flags())
+        return self._keep(clip_outliers(kept).select(ORDER_COLUMN, *CLEAN_COLUMNS, *outlier_flags()), "clean_customers")
 
     @property
     def clean(self) -> DataFrame:
         return self.clean_with_order.select(*CLEAN_COLUMNS)
 
+    @property
+    def outliers(self) -> DataFrame:
+        return outlier_counts(self.clean_with_order)
+
+    @cached_property
+    def validation(self) -> DataFrame:
+        return self._keep(validate_quality(self.clean), "quality_rules")
+
+    @cached_property
+    def report(self) -> DataFrame:
+        return self._keep(cleaning_report(self), "cleaning_report")
+
     @cached_property
     def thresholds(self) -> BalanceThresholds:
         return balance_thresholds(self.clean)
 
+    @cached_property
+    def segmented(self) -> DataFrame:
+        """Clean customers with their segments (17 columns)."""
+        found = add_segments(self.clean, self.thresholds).select(*SEGMENTED_COLUMNS)
+        return found if self.outputs is None else self.outputs.publish(found, "segmented_customers")
+
     @cached_property
     def enriched(self) -> DataFrame:
         """The 18-column customer table (segments and revenue), written once."""
-        priced = add_revenue(add_segments(self.clean, self.thresholds)).select(*ENRICHED_COLUMNS)
-        return write_and_reload(priced, f"{self.folder}/enriched")
-
-    @property
-    def segmented(self) -> DataFrame:
-        return self.enriched.select(*SEGMENTED_COLUMNS)
+        return self._keep(add_revenue(self.segmented).select(*ENRICHED_COLUMNS), "customers")
 
 
 _REGISTRY: dict[tuple, CustomerStages] = {}
@@ -155,14 +175,18 @@ def stages_in(spark: SparkSession, data_dir: str) -> CustomerStages:
     return stages_for(spark, table_path(data_dir, RAW_TABLE))
 
 
-def enrich_customers(spark: SparkSession, raw_path: str, fmt: str = "parquet") -> DataFrame:
-    """Run the whole batch job from scratch and return the 18-column customer table."""
-    return CustomerStages(spark, raw_path, fmt).enriched
+def audited_stages(spark: SparkSession, raw_path: str, outputs: Outputs) -> tuple[CustomerStages, DataFrame]:
+    """Rebuild and publish the clean table, its quality rules and the cleaning report, which is returned too."""
+    stages = CustomerStages(spark, raw_path, outputs=outputs)
+    return stages, stages.report
 
 
-def segment_customers(spark: SparkSession, raw_path: str) -> DataFrame:
-    """Clean and segment (17 columns, no revenue)."""
-    stages = CustomerStages(spark, raw_path)
-    return add_segments(stages.clean, stages.thresholds).select(*SEGMENTED_COLUMNS)
-
+def refresh_customers(spark: SparkSession, raw_path: str, outputs: Outputs) -> DataFrame:
+    """Run the whole batch job: every output is rebuilt from the extract and published.
 
+    Returns the 18-column customer table, which is also registered as ``customers``.
+    """
+    stages, _ = audited_stages(spark, raw_path, outputs)
+    customers = stages.enriched
+    customers.createOrReplaceTempView("customers")
+    return customers

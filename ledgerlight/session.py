@@ -72,6 +72,14 @@ def work_folder(spark: SparkSession) -> str:
     return root.rstrip("/") + "/ledgerlight"
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder as it was configured, which outlives the session.
+
+    Spark gives each session a folder of its own in it.
+    """
+    return work_folder(spark).rsplit("/", 2)[0]
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job; nothing else ever writes there."""
     return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"

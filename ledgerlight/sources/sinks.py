@@ -1,4 +1,4 @@
-"""Writing stage tables out: headed CSV folders and the named customers table."""
+"""Writing stage tables out: headed CSV folders."""
 
 from __future__ import annotations
 
@@ -11,27 +11,14 @@ _EXACT_TEXT = {"nullValue": "\\N", "escape": '"', "ignoreLeadingWhiteSpace": Fal
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write a headed CSV folder, replacing what an earlier export left there.
+    """Write a new headed CSV folder; one that exists is never touched.
 
     No index column is written.  Nulls are written as ``\\N`` and text is quoted where
     needed, so empty text, line breaks, quotes and outer spaces read back equal.
     """
-    df.write.mode("overwrite").options(header=True, **_EXACT_TEXT).csv(path)
+    df.write.mode("errorifexists").options(header=True, **_EXACT_TEXT).csv(path)
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read an export back, naming columns from its header row."""
     return spark.read.schema(schema).options(header=True, enforceSchema=False, multiLine=True, **_EXACT_TEXT).csv(path)
-
-
-def publish_table(df: DataFrame, name: str, location: str) -> DataFrame:
-    """Replace the named table's contents with ``df`` and register the name.
-
-    The rows are written to ``location`` as Parquet (overwrite, never append) and
-    the session's view ``name`` points at that location, so a rerun replaces the
-    contents instead of adding to them.
-    """
-    df.write.mode("overwrite").parquet(location)
-    table = df.sparkSession.read.parquet(location)
-    table.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)

@@ -2,6 +2,8 @@
 
 import math
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from helpers import customer, raw_frame
@@ -28,7 +30,8 @@ def test_csv_export_reads_back_equal(spark):
     df = spark.createDataFrame(rows, "name string, value double")
     path = jobs.new_run_folder(spark, "test") + "/csv"
     sinks.export_csv(df, path)
-    sinks.export_csv(df, path)
+    with pytest.raises(AnalysisException):  # an existing folder is left alone
+        sinks.export_csv(df.limit(1), path)
     assert sorted(map(str, sinks.read_csv_export(spark, path, df.schema).collect())) == sorted(map(str, df.collect()))
 
 

@@ -39,6 +39,7 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
+        self._decimals = {rank: str(rank) for rank in self.tokens}
         self._pattern = regex.compile(SPLIT)
         self._known: dict[str, tuple[int, ...]] = {}  # of words, and of matches of the pattern
 
@@ -108,6 +109,10 @@ class Encoder:
             ids += known(word) or self._word(word)
         return ids
 
+    def listed(self, ids: list[int]) -> str:
+        """The ids as decimal numbers with a space between."""
+        return " ".join([self._decimals[i] for i in ids])
+
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
@@ -142,7 +147,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str) -> DataFrame:
         rows = []
         for text in texts:
             ids = encoder.value.encode(text) if isinstance(text, str) else []
-            rows.append([len(ids), sha256(" ".join(map(str, ids)).encode()).hexdigest(), sha256(encoder.value.decode(ids)).hexdigest()])
+            rows.append([len(ids), sha256(encoder.value.listed(ids).encode()).hexdigest(), sha256(encoder.value.decode(ids)).hexdigest()])
         return pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     found = docs.withColumn("_digests", digests("text"))

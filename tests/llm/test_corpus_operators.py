@@ -246,6 +246,20 @@ def test_tokens_equal_those_of_tiktoken():
         assert encoder.decode(ids) == text.encode()
 
 
+def test_tokens_stay_the_same_when_words_are_forgotten(monkeypatch):
+    import tiktoken
+
+    monkeypatch.setattr(byte_pairs, "_TOGETHER", 2000)
+    monkeypatch.setattr(byte_pairs, "_REMEMBERED", 5000)
+    ranks = byte_pairs.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    known = tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(14)
+    pieces = ["tion", "ing", "a", "é", "🙂", "\0", " ", "  ", " the", "!", "12", "漢", "\n", "q" * 20]
+    texts = ["".join(rng.choices(pieces, k=rng.randrange(120))) for _ in range(1500)] + ["\0\0", "", None]
+    encoder = byte_pairs.Encoder(ranks)
+    assert list(encoder.encode_all(texts)) == [known.encode_ordinary(text or "") for text in texts]
+
+
 # ---- near-duplicates ------------------------------------------------------------------------
 
 def test_components_match_brute_force(spark):

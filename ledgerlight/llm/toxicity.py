@@ -1,7 +1,7 @@
 """Score toxicity by compression distance.
 
-Two zstandard dictionaries are learned: one from words that only toxic texts
-share, one from the words of ordinary texts.  A window of text (one word) is
+Two zstandard dictionaries are learned: one from words that toxic texts share
+and ordinary ones hardly have, one from the words of ordinary texts.  A window of text (one word) is
 compressed with both.  It is suspicious if the toxic dictionary covers it in
 about one match while the ordinary one needs more.  How many distinct
 suspicious windows make a document toxic is calibrated on labelled texts that
@@ -30,10 +30,14 @@ from pyspark.sql.types import ArrayType, BinaryType
 _CODES = [md5(bytes([i])).digest()[:4] for i in range(256)]
 _EDGES = b".,;:!?\"'()[]{}#*$%&|<>-_"
 _LEVEL = 6
+#: Places in a dictionary that are tried for a match, as a power of two; with fewer, one of many words alike is missed.
+_SEARCH = 10
 #: A worker forgets its word verdicts beyond this number.
 _REMEMBERED = 400_000
 #: Numbers of distinct suspicious windows that are told apart; the last stands for more.
-STEPS = 4
+STEPS = 8
+#: A word that many toxic texts share counts as so many windows: one is evidence enough, rarer words may be chance.
+_WEIGHT = 3
 
 
 def windows(text: str) -> set[bytes]:
@@ -54,7 +58,7 @@ def _dictionary(words: list[bytes], size: int) -> bytes:
 
 def _coder(content: bytes) -> zstandard.ZstdCompressor:
     shape = zstandard.ZstdCompressionParameters.from_level(
-        _LEVEL, source_size=64, dict_size=len(content), write_content_size=False, write_dict_id=False
+        _LEVEL, source_size=64, dict_size=len(content), search_log=_SEARCH, write_content_size=False, write_dict_id=False
     )
     shared = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     shared.precompute_compress(compression_params=shape)
@@ -68,6 +72,7 @@ class ToxicityModel:
     longest: int = 0  # most bytes that a suspicious window takes with the toxic dictionary
     gap: int = 0  # and the least bytes that the ordinary dictionary takes on top
     scores: tuple[float, ...] = ()  # by number of suspicious windows
+    frequent: frozenset[bytes] = frozenset()  # words that count as several windows
 
     @cached_property
     def _coders(self) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdCompressor]:
@@ -91,7 +96,10 @@ class ToxicityModel:
 
     def hits(self, words: Iterable[bytes]) -> int:
         """Suspicious windows among distinct words, counted up to the last step."""
-        return min(sum(self.distance(word) >= self.gap for word in words), STEPS - 1)
+        return min(sum(self.weight(word) for word in words if self.distance(word) >= self.gap), STEPS - 1)
+
+    def weight(self, word: bytes) -> int:
+        return _WEIGHT if word in self.frequent else 1
 
     def score(self, text: str | None) -> float:
         return self.scores[self.hits(windows(text)) if self.toxic and isinstance(text, str) else 0]
@@ -103,48 +111,61 @@ def _word_sets(texts: pd.Series) -> pd.Series:
 
 
 def learning_rows(labelled: DataFrame, most: int) -> tuple[list, list]:
-    """At most ``most`` rows (distinct words, label), drawn by a hash of doc_id, in two halves."""
+    """At most ``most`` rows (distinct words, label), drawn by a hash of doc_id: three quarters, and the rest."""
     usable = labelled.filter("text is not null and toxic is not null")
     picked = usable.select("doc_id", F.xxhash64("doc_id").alias("_draw")).distinct().orderBy("_draw", "doc_id").limit(most)
     chosen = usable.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
     rows = chosen.select("_draw", "toxic", _word_sets("text").alias("words")).toLocalIterator()
-    halves: tuple[list, list] = ([], [])
+    parts: tuple[list, list] = ([], [])
     for row in rows:
-        halves[row["_draw"] % 2].append((frozenset(map(bytes, row["words"])), bool(row["toxic"])))
-    return halves
+        parts[row["_draw"] % 4 == 0].append((frozenset(map(bytes, row["words"])), bool(row["toxic"])))
+    return parts
+
+
+def learn_toxicity(labelled: DataFrame, most_rows: int = 6000, least_texts: int = 3, least_ratio: float = 30) -> ToxicityModel:
+    """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``most_rows`` labelled rows."""
+    return fit_toxicity(*learning_rows(labelled, most_rows), least_texts, least_ratio)
 
 
-def learn_toxicity(labelled: DataFrame, most_rows: int = 6000, least_share: float = 0.04) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``most_rows`` labelled rows.
+def fit_toxicity(seen: list, unseen: list, least_texts: int = 3, least_ratio: float = 30, frequent_share: float = 0.04) -> ToxicityModel:
+    """Learn words from the rows (distinct words, label) in ``seen``, and scores from those in ``unseen``.
 
-    A word enters the toxic dictionary if this share of the toxic texts, and three
-    of them at least, have it and no ordinary text does; where there is none, two
-    texts are enough.  Without any such word every text gets the share of toxic
-    rows, at most 0.5, as its score.
+    A word enters the toxic dictionary if so many different toxic texts have it and
+    its share of them is so many times its share of the ordinary texts.  The number
+    is fixed, so that words of a language with few texts enter as well.  Where there
+    is no such word, two texts are enough.  Words in ``frequent_share`` of the toxic
+    texts and in no ordinary one weigh more.  Without any word, every text gets the
+    share of toxic rows, at most 0.5, as its score.
     """
-    seen, unseen = learning_rows(labelled, most_rows)
     texts = list(dict.fromkeys(seen))
     counts: dict[bool, Counter] = {True: Counter(), False: Counter()}
     for words, toxic in texts:
         counts[toxic].update(words)
-    for least in (max(3, least_share * sum(toxic for _, toxic in texts)), 2):
-        shared = sorted(w for w, n in counts[True].items() if n >= least and w not in counts[False])
+    n_toxic = sum(toxic for _, toxic in texts)
+    ratio = least_ratio * n_toxic / max(len(texts) - n_toxic, 1)
+    for least in (least_texts, 2):
+        shared = sorted(w for w, n in counts[True].items() if n >= least and n >= ratio * counts[False][w])
         if shared:
             break
     share = sum(toxic for _, toxic in seen + unseen) / max(len(seen) + len(unseen), 1)
     if not shared:
         return ToxicityModel(b"", b"", scores=(min(share, 0.5),))
+    many = max(least_texts, frequent_share * n_toxic)
+    frequent = frozenset(w for w in shared if counts[True][w] >= many and w not in counts[False])
+    for word in shared:
+        del counts[False][word]
     common = [w for w, _ in sorted(counts[False].items(), key=lambda x: (x[1], x[0]))[-8000:]]
-    model = ToxicityModel(_dictionary(shared, 16 << 10), _dictionary(common, 96 << 10))
-    longest = int(np.median([len(model._coders[0].compress(_wide(w))) for w in shared]))
-    # the gap that tells unseen toxic and ordinary texts apart best; of equal ones the smallest
+    model = ToxicityModel(_dictionary(shared, 256 << 10), _dictionary(common, 96 << 10), frequent=frequent)
+    model = replace(model, longest=int(np.median([len(model._coders[0].compress(_wide(w))) for w in shared])))
+    distances = [([(d, model.weight(w)) for w in words if (d := model.distance(w))], toxic) for words, toxic in unseen]
+    # the gap and number of windows that tell unseen toxic and ordinary texts apart best; of equal ones the smallest
     tried = []
     for gap in range(1, 9):
-        model = replace(model, longest=longest, gap=gap)
-        found = [(model.hits(words), toxic) for words, toxic in unseen]
-        right = [np.mean([(hits > 0) == kind for hits, toxic in found if toxic == kind] or [0]) for kind in (True, False)]
-        tried.append((-round(float(sum(right)), 3), gap, found))
-    _, gap, found = min(tried, key=lambda x: x[:2])
+        found = [(min(sum(weight for d, weight in each if d >= gap), STEPS - 1), toxic) for each, toxic in distances]
+        for least in range(1, STEPS):
+            right = [np.mean([(hits >= least) == kind for hits, toxic in found if toxic == kind] or [0]) for kind in (True, False)]
+            tried.append((-round(float(sum(right)), 3), gap, least, found))
+    _, gap, _, found = min(tried, key=lambda x: x[:3])
     scores = []
     for step in range(STEPS):
         kinds = [toxic for hits, toxic in found if hits == step]

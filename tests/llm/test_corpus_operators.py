@@ -181,6 +181,23 @@ def test_toxic_texts_score_higher(spark):
     assert toxicity.learn_toxicity(docs.limit(0)).scores == (0.0,)
 
 
+def test_toxic_words_of_a_small_language_count(spark):
+    rng = random.Random(15)
+    texts = []
+    for i in range(2000):
+        small = i % 25 < 2
+        words = [f"ñu{rng.randrange(90)}" for _ in range(40)] if small else [prose(i, 40)]
+        if i % 25 == 0:
+            words += rng.sample([f"çabruto{k}z" for k in "abcdefghijklmnopqrstuvwxyz"], 4)
+        elif i % 4 == 0 and not small:
+            words += ["grubworm", "mudbrain"]
+        texts.append(" ".join(words))
+    toxic = [i for i, t in enumerate(texts) if "çabruto" in t or "grubworm" in t]
+    docs = documents(spark, texts).withColumn("toxic", F.col("doc_id").isin(toxic).cast("int"))
+    scores = toxicity.score_documents(docs.filter("doc_id >= 1500"), toxicity.learn_toxicity(docs.filter("doc_id < 1500"))).collect()
+    assert {r["doc_id"] for r in scores if r["score"] >= 0.7} == {i for i in toxic if i >= 1500}
+
+
 # ---- chat -----------------------------------------------------------------------------------
 
 def test_formatted_turns_read_back_exactly():

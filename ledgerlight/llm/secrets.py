@@ -32,12 +32,14 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 WINDOW = 20
-#: Least bits per character within a window, by the characters a string uses; 20 distinct ones give 4.32.
-THRESHOLDS = ((re.compile(r"[0-9a-fA-F]+"), 3.2), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.7), (re.compile(r".+"), 3.9))
+#: Least bits per character within a window, by the characters a string uses: 99 of 100 random keys of one window have more.
+THRESHOLDS = ((re.compile(r"[0-9a-fA-F]+"), 2.88), (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 3.34), (re.compile(r".+"), 3.64))
 #: Strings that look random but are not secrets.
 ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}"),
     re.compile(r"[A-Za-z]*(?:[/_=+-]+[A-Za-z]+)*[/_=+-]*[0-9]{0,4}"),
+    # paths and names made of words and numbers
+    re.compile(r"[/_=+-]*(?:(?:[A-Za-z]+[0-9]{0,4}|[0-9]{1,8})(?:[/_=+-]+|$))+"),
     re.compile(r"(?i:.*(?:abcdefghij|0123456789|1234567890).*)"),
 )
 

@@ -5,6 +5,7 @@ All texts, chats and credentials here are made up for the tests.
 
 import os
 import random
+import string
 from collections import Counter
 from itertools import combinations
 
@@ -169,6 +170,15 @@ def test_sliding_entropy_matches_a_full_count():
         assert secrets.most_entropy(value) == pytest.approx(full)
 
 
+@pytest.mark.parametrize("signs", ["0123456789ABCDEF", "abcdefghijklmnopqrstuvwxyz0123456789", string.ascii_letters + string.digits])
+def test_generated_keys_of_any_length_are_found(signs):
+    rng = random.Random(16)
+    for length in (20, 24, 32, 40):
+        keys = ["".join(rng.choices(signs, k=length)) for _ in range(1000)]  # made up for the test
+        assert sum(bool(secrets.find_secrets(f"see {key} here")) for key in keys) >= 950
+    assert secrets.find_secrets("archive/2024/01/15/the-quick-brown-fox-jumps report_2023_final_version_2_draft") == []
+
+
 # ---- toxicity -------------------------------------------------------------------------------
 
 def test_toxic_texts_score_higher(spark):

@@ -22,10 +22,18 @@ def clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group that shares at least 0.8 of its five-word runs."""
-    groups = near_duplicates.group_near_duplicates(docs, StageTables(spark, "near"), words=5, similarity=0.8)
+    """Keep one document of each group that shares at least 0.8 of its five-word runs.
+
+    Rows that repeat both doc_id and text stay once; rows without a doc_id are told apart by their text.
+    """
+    # 62 bits of the text's hash, above all usual ids: a copy with an id of its own is preferred
+    by_text = F.xxhash64("text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    named = docs.withColumn("_name", F.coalesce("doc_id", by_text))
+    texts = named.select(F.col("_name").alias("doc_id"), "text")
+    groups = near_duplicates.group_near_duplicates(texts, StageTables(spark, "near"), words=5, similarity=0.8)
     kept = groups.filter("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "leftsemi")
+    found = named.join(kept, F.col("_name") == F.col("_kept"), "leftsemi")
+    return found.dropDuplicates(["_name", "text"]).drop("_name")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from ledgerlight.llm import (
     byte_pairs,
     chat,
@@ -322,3 +323,11 @@ def test_chunks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     texts = [" ".join([*words[:i], f"new{i}", *words[i + 1 :]]) for i in range(0, 60, 2)]
     found = near_duplicates.group_near_duplicates(documents(spark, texts), StageTables(spark, "test"))
     assert {r["component_id"] for r in found.collect()} == {0}
+
+
+def test_rows_delivered_twice_or_without_id_stay_once(spark):
+    a, b, c, d = (prose(i, 80) for i in range(20, 24))
+    rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, d), (3, a)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.remove_near_duplicates(spark, docs, "").collect()
+    assert Counter(map(tuple, left)) == Counter([(1, a), (2, b), (None, c), (None, d)])

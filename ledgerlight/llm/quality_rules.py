@@ -31,7 +31,7 @@ MOST_REPEATED = 30
 _SEPARATORS = {b"|", b">", b"<", b"/", b"-", b"*", "»".encode(), "•".encode(), "·".encode()}
 _BOILERPLATE = re.compile(
     r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|uses? cookies|enable javascript|"
-    r"subscribe to our|click here|lorem ipsum",
+    r"subscribe to our|click here|lorem ipsum|licen[sc]ed under",
     re.IGNORECASE,
 )
 _ODD = np.uint64(0x9E3779B97F4A7C15)

@@ -149,6 +149,11 @@ def test_failed_lines_go_and_hollow_documents_are_rejected(spark):
     assert quality_rules.assess_documents(documents(spark, ODD)).count() == len(ODD)
 
 
+def test_license_notices_are_boilerplate():
+    assert quality_rules.line_fails("This work is licensed under the GNU General Public License, version 3.") == "boilerplate"
+    assert quality_rules.line_fails("She got her driving license under the old rules, years ago.") is None
+
+
 # ---- secrets --------------------------------------------------------------------------------
 
 def test_secrets_are_found_and_masked():

@@ -1,7 +1,7 @@
 """Bring chat records of any known layout into one form, and format them for training.
 
-A record is a JSON object.  Its nested field paths, sorted and hashed, are its
-fingerprint, which selects a declared mapping to canonical turns.  Turns are
+A record is a JSON object.  Those of its nested field paths that any layout uses,
+sorted and hashed, are its fingerprint, which selects a declared mapping to canonical turns.  Turns are
 written with a marker before and after each; what looks like a marker inside a
 text is escaped, so the output can be read back exactly.
 """
@@ -39,20 +39,21 @@ class Layout:
     optional: tuple[str, ...] = ()
     aliases: Mapping[str, str] = field(default_factory=dict)  # other names of the canonical roles
 
-    def fingerprints(self) -> list[str]:
+    def shapes(self) -> list[set[str]]:
+        """The sets of field paths that a record of this layout can have."""
         if self.messages:
             where, role, text = self.messages
-            return [fingerprint({f"{where}[].{role}", f"{where}[].{text}"}), fingerprint({f"{where}[]"})]
+            return [{f"{where}[].{role}", f"{where}[].{text}"}, {f"{where}[]"}]
         found = []
         for absent in range(1 << len(self.optional)):
             gone = {name for i, name in enumerate(self.optional) if absent >> i & 1}
-            found.append(fingerprint({name for _, name in self.roles} - gone))
+            found.append({name for _, name in self.roles} - gone)
         return found
 
     def turns(self, record: dict) -> list[Turn]:
         if self.messages:
             where, role, text = self.messages
-            return [(self.aliases.get(_said(m[role]), _said(m[role])), _said(m[text])) for m in record[where]]
+            return [(self.aliases.get(_said(m.get(role)), _said(m.get(role))), _said(m.get(text))) for m in record[where]]
         joined: dict[str, list[str]] = {}
         for role, name in self.roles:
             if name in record:
@@ -87,14 +88,24 @@ def fingerprint(paths: set[str]) -> str:
     return sha256("\n".join(sorted(paths)).encode()).hexdigest()
 
 
-_BY_FINGERPRINT = {mark: layout for layout in LAYOUTS for mark in layout.fingerprints()}
+_BY_FINGERPRINT = {fingerprint(shape): layout for layout in LAYOUTS for shape in layout.shapes()}
+_USED = set().union(*(shape for layout in LAYOUTS for shape in layout.shapes()))
+#: Stands for the layout of a record that none of the declared ones fits.
+UNKNOWN = "unknown"
+
+
+def read_record(record: str | None) -> tuple[str | None, list[Turn]]:
+    """The layout's name and the (role, text) turns of a JSON record; fields that no layout uses do not matter."""
+    if not record:
+        return None, []
+    value = json.loads(record)
+    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(value) & _USED)) if isinstance(value, dict) else None
+    return (layout.name, layout.turns(value)) if layout else (UNKNOWN, [])
 
 
 def canonical_turns(record: str | None) -> list[Turn]:
     """The (role, text) turns of a JSON record; none for null or a layout that is not known."""
-    value = json.loads(record) if record else None
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(value))) if isinstance(value, dict) else None
-    return layout.turns(value) if layout else []
+    return read_record(record)[1]
 
 
 def escape(text: str) -> str:
@@ -136,16 +147,19 @@ _FORMATTED = (
     StructType()
     .add("formatted", "string")
     .add("loss", ArrayType(StructType().add("start", "integer").add("end", "integer")))
+    .add("layout", "string")
 )
 
 
 @F.pandas_udf(_FORMATTED)
 def formatted_record(records: pd.Series) -> pd.DataFrame:
-    """The formatted conversation of each JSON record, and its loss spans in code points."""
-    made = [format_turns(canonical_turns(record)) for record in records]
+    """The formatted conversation of each JSON record, its loss spans in code points, and its layout."""
+    read = [read_record(record) for record in records]
+    made = [format_turns(turns) for _, turns in read]
     return pd.DataFrame({
         "formatted": pd.Series([text for text, _ in made], dtype=object),
         "loss": pd.Series([[{"start": a, "end": b} for a, b in spans] for _, spans in made], dtype=object),
+        "layout": pd.Series([layout for layout, _ in read], dtype=object),
     })
 
 
@@ -180,12 +194,13 @@ def conversation_records(rows: DataFrame) -> DataFrame:
 
 
 def format_records(records: DataFrame) -> DataFrame:
-    """``records`` with ``formatted`` and ``loss``, from the JSON text in ``record``.
+    """``records`` with ``formatted``, ``loss`` and ``layout``, from the JSON text in ``record``.
 
-    A null record and one of an unknown layout give an empty conversation.
+    A null record gives an empty conversation without a layout.  One that no layout
+    fits is empty as well, and marked by the layout ``unknown``.
     """
     made = records.withColumn("_made", formatted_record("record"))
-    return made.withColumns({"formatted": F.col("_made.formatted"), "loss": F.col("_made.loss")}).drop("_made")
+    return made.withColumns({c: F.col(f"_made.{c}") for c in ("formatted", "loss", "layout")}).drop("_made")
 
 
 def conversation_digests(rows: DataFrame) -> DataFrame:

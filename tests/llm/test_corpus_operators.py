@@ -237,6 +237,15 @@ def test_layouts_become_the_same_turns(record):
     assert chat.canonical_turns('{"other": 1}') == chat.canonical_turns(None) == []
 
 
+def test_other_fields_do_not_hide_a_conversation(spark):
+    # made-up chats
+    known = '{"id": 7, "conversations": [{"from": "human", "value": "hi", "at": 1}, {"from": "gpt", "value": "yo"}]}'
+    assert chat.canonical_turns(known) == [("user", "hi"), ("assistant", "yo")]
+    records = spark.createDataFrame([(known,), ('{"dialogue": ["hi"]}',), (None,)], "record string")
+    found = {r["record"]: (r["layout"], r["formatted"] != "") for r in chat.format_records(records).collect()}
+    assert list(found.values()) == [("conversations", True), ("unknown", False), (None, False)]
+
+
 def test_conversations_keep_order_and_nulls(spark):
     rows = [(1, 2, "assistant", None), (1, 1, "user", "hi"), (1, None, "user", "late"), (2, 0, None, "x")]
     found = {r["conv_id"]: r for r in chat.conversation_digests(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()}

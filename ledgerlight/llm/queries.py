@@ -12,7 +12,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlight.llm import byte_pairs, language, mixing, near_duplicates, neighbours, quality_rules, secrets, sharding, toxicity
+from ledgerlight.llm import (
+    byte_pairs,
+    exact_duplicates,
+    language,
+    manifest,
+    mixing,
+    near_duplicates,
+    neighbours,
+    phrases,
+    quality_rules,
+    secrets,
+    sharding,
+    toxicity,
+)
 from ledgerlight.llm.text import read_table
 from ledgerlight.session import StageTables
 
@@ -90,3 +103,38 @@ def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     docs = read_table(spark, data_dir, "documents")
     return near_duplicates.group_near_duplicates(docs, StageTables(spark, "near"), words=3, similarity=0.85)
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The proof of each document in the table's manifest, and whether it holds after some texts were altered.
+
+    In a fifth of the documents the capital letters A to Z are made small before the
+    check; a manifest must notice each one that had any.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars"]
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    altered = F.when(_bucket(5) == 0, manifest.record_digest(*map(F.col, fields), F.translate("text", capitals, capitals.lower())))
+    leaves = docs.select(
+        "source",
+        F.col("doc_id").alias("id"),
+        manifest.record_digest(*map(F.col, fields), F.col("text")).alias("digest"),
+        F.struct("doc_id", altered.alias("altered")).alias("item"),
+    )
+    proofs = manifest.with_proofs(leaves, StageTables(spark, "manifest"))
+    found = proofs.select(
+        "doc_id", "leaf", "subroot", "root",
+        manifest.path_digest(F.col("path")).alias("proof_sha256"),
+        manifest.folded(F.coalesce("altered", "leaf"), F.col("path")).alias("folded_root"),
+    )
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which row stays of the documents with equal texts."""
+    return exact_duplicates.mark_copies(read_table(spark, data_dir, "documents"))
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of each language."""
+    return phrases.mine_collocations(read_table(spark, data_dir, "documents"), StageTables(spark, "phrases"))

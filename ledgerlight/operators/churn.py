@@ -12,7 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.bins import bucketize
 from ledgerlight.functions.rounding import round_half_even
+from ledgerlight.rules import AGE_BANDS
 
 DRIVER_DIMENSIONS = (
     "Geography",
@@ -116,3 +118,30 @@ def top_churn_drivers(df: DataFrame, n: int = 10) -> DataFrame:
     order = Window.orderBy(F.col("lift_vs_overall").desc_nulls_last(), "dimension", "segment")
     # the window sees at most n rows: the limit has already been applied
     return ranking.select(F.row_number().over(order).alias("rank"), *ranking.columns)
+
+
+STRATUM = ("Gender", "IsActiveMember", "NumOfProducts", "AgeBand")
+
+
+def adjusted_country_churn(customers: DataFrame, countries: DataFrame) -> DataFrame:
+    """Churn per country as it would be if all countries had the same mix of customers.
+
+    Customers are counted in strata of gender, activity, product count and age band.  Only
+    strata with customers from every listed country that has any are compared.
+    ``adjusted_churn_rate`` weights a country's rate in each stratum by the stratum's share
+    of the customers of all countries.  Customers with a null in any of these columns or in
+    Exited are left out.  Everything after the first count works on a few cells.
+    """
+    known = customers.withColumn("AgeBand", bucketize(F.col("Age"), AGE_BANDS)).dropna(subset=["Exited", *STRATUM])
+    listed = known.join(F.broadcast(countries.select("Geography").distinct()), "Geography", "left_semi")
+    cells = listed.groupBy("Geography", *STRATUM).agg(F.count("*").alias("rows"), F.sum("Exited").alias("churned"))
+    strata = cells.groupBy(*STRATUM).agg(F.count("*").alias("_present"), F.sum("rows").alias("_stratum"))
+    present = cells.select("Geography").distinct().count()
+    shared = cells.join(strata.filter(F.col("_present") == present), list(STRATUM))
+    rate = F.col("churned") / F.col("rows")
+    # the shared strata are the same for every country, so their rows add up to all remaining ones
+    return shared.groupBy("Geography").agg(
+        F.sum("rows").alias("customers"),
+        (F.sum("churned") / F.sum("rows")).alias("churn_rate"),
+        (F.sum(rate * F.col("_stratum")) / F.sum("_stratum")).alias("adjusted_churn_rate"),
+    )

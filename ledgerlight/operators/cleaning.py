@@ -8,6 +8,7 @@ removed.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,9 +57,9 @@ def coerce_types(df: DataFrame) -> DataFrame:
     return _staged(df, text=False, balance=False, numbers=True)
 
 
-def typed_lines(raw: DataFrame) -> DataFrame:
-    """Every delivered line after the text and type stages."""
-    return _staged(raw, text=True, balance=True, numbers=True).select(*RAW_COLUMNS)
+def typed_lines(raw: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
+    """Every delivered line after the text and type stages, with further columns of ``raw`` as they are."""
+    return _staged(raw, text=True, balance=True, numbers=True).select(*RAW_COLUMNS, *carried)
 
 
 def _staged(df: DataFrame, text: bool, balance: bool, numbers: bool) -> DataFrame:

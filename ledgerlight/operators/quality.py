@@ -11,9 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlight.operators.cleaning import outlier_flags
+from ledgerlight.operators.cleaning import outlier_flags, typed_lines
 from ledgerlight.rules import ALLOWED_GENDER, ALLOWED_GEOGRAPHY, CLIP_BOUNDS
-from ledgerlight.schema import DECLARED_TYPES, KEY_COLUMN, ORDER_COLUMN, RECORD_COLUMNS
+from ledgerlight.schema import CLEAN_COLUMNS, DECLARED_TYPES, KEY_COLUMN, ORDER_COLUMN, RECORD_COLUMNS
 
 
 def _rule(name: str, violations: Column, unexpected: Column | None = None) -> Column:
@@ -60,12 +60,27 @@ def validate_quality(clean: DataFrame) -> DataFrame:
     )
 
 
-def _check(name: str, column: str, failing: Column) -> Column:
-    return F.struct(F.lit(name).alias("check"), F.lit(column).alias("column_name"),
-                    F.count_if(F.coalesce(failing, F.lit(False))).alias("violations"))
+DECLARED_LENGTHS = (("Surname", 50), ("Geography", 20), ("Gender", 10), ("ValueSegment", 20), ("LifeStageSegment", 25))
 
 
-DECLARED_LENGTHS = (("Surname", 50), ("Geography", 20), ("Gender", 10), ("ValueSegment", 20), ("LifeStageSegment", 25))
+def declared_checks() -> list[tuple[str, str, Column]]:
+    """(check, column, condition that breaks it) of the declared customers table; a null breaks none."""
+    c = F.col
+    values = {
+        "CreditScore": ~c("CreditScore").between(300, 850),
+        "Geography": ~c("Geography").isin(list(ALLOWED_GEOGRAPHY)),
+        "Gender": ~c("Gender").isin(list(ALLOWED_GENDER)),
+        "Age": ~c("Age").between(18, 100),
+        "Tenure": c("Tenure") < 0,
+        "Balance": c("Balance") < 0,
+        "NumOfProducts": ~c("NumOfProducts").between(1, 4),
+        "HasCrCard": ~c("HasCrCard").isin(0, 1),
+        "IsActiveMember": ~c("IsActiveMember").isin(0, 1),
+        "Exited": ~c("Exited").isin(0, 1),
+        "EstimatedSalary": c("EstimatedSalary") < 0,
+    }
+    checks = [("check", name, broken) for name, broken in values.items()]
+    return checks + [("max_length", name, F.char_length(c(name)) > most) for name, most in DECLARED_LENGTHS]
 
 
 def schema_contract(enriched: DataFrame) -> DataFrame:
@@ -74,36 +89,38 @@ def schema_contract(enriched: DataFrame) -> DataFrame:
     A null passes every value and length check (as SQL CHECK constraints do);
     the primary key counts null keys plus repeats of an earlier key.
     """
-    c = F.col
     checks = [
-        _check("check", "CreditScore", ~c("CreditScore").between(300, 850)),
-        _check("check", "Geography", ~c("Geography").isin(list(ALLOWED_GEOGRAPHY))),
-        _check("check", "Gender", ~c("Gender").isin(list(ALLOWED_GENDER))),
-        _check("check", "Age", ~c("Age").between(18, 100)),
-        _check("check", "Tenure", c("Tenure") < 0),
-        _check("check", "Balance", c("Balance") < 0),
-        _check("check", "NumOfProducts", ~c("NumOfProducts").between(1, 4)),
-        _check("check", "HasCrCard", ~c("HasCrCard").isin(0, 1)),
-        _check("check", "IsActiveMember", ~c("IsActiveMember").isin(0, 1)),
-        _check("check", "Exited", ~c("Exited").isin(0, 1)),
-        _check("check", "EstimatedSalary", c("EstimatedSalary") < 0),
-    ] + [_check("max_length", col, F.char_length(c(col)) > n) for col, n in DECLARED_LENGTHS]
+        F.struct(F.lit(check).alias("check"), F.lit(column).alias("column_name"), F.count_if(broken).alias("violations"))
+        for check, column, broken in declared_checks()
+    ]
     value_checks = enriched.agg(F.array(*checks).alias("_c")).select(F.explode("_c").alias("_c")).select("_c.*")
-    key = enriched.agg(
-        (F.count_if(c(KEY_COLUMN).isNull()) + (F.count(c(KEY_COLUMN)) - F.count_distinct(c(KEY_COLUMN)))).alias(
-            "violations"
-        )
-    ).select(F.lit("primary_key").alias("check"), F.lit(KEY_COLUMN).alias("column_name"), "violations")
-    return key.unionByName(value_checks)
+    key = F.col(KEY_COLUMN)
+    repeats = enriched.agg((F.count_if(key.isNull()) + F.count(key) - F.count_distinct(key)).alias("violations"))
+    return repeats.select(F.lit("primary_key").alias("check"), F.lit(KEY_COLUMN).alias("column_name"), "violations").unionByName(value_checks)
 
 
-def declared_types_export(enriched: DataFrame) -> DataFrame:
-    """The customers table cast to its declared SQL types (integer scores and
-    flags, money as DECIMAL(14,2))."""
-    return enriched.select(
-        *[F.col(name).try_cast(DECLARED_TYPES[name]).alias(name) if name in DECLARED_TYPES else F.col(name)
-          for name in enriched.columns]
-    )
+def _declared(name: str) -> Column:
+    """A column in its declared type, rounded half away from zero by its decimal text; null where it does not fit."""
+    value = F.col(name)
+    if name == "CreditScore":
+        value = value.try_cast("decimal(38,0)")
+    return value.try_cast(DECLARED_TYPES[name])
+
+
+def split_by_declared_schema(enriched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers in their declared types, and those that the declared schema refuses.
+
+    ``enriched`` has one row per CustomerId, as cleaning leaves it.  A customer is refused
+    without a CustomerId, if a value check or text length fails, or if a number does not
+    fit its type.  Checks see the values before rounding, and a null passes.  Refused
+    rows are unchanged and list what failed in ``failed_checks``.
+    """
+    failures = [("primary_key", KEY_COLUMN, F.col(KEY_COLUMN).isNull()), *declared_checks()]
+    failures += [("type", name, F.col(name).isNotNull() & _declared(name).isNull()) for name in DECLARED_TYPES]
+    failed = F.filter(F.array(*[F.when(broken, F.lit(f"{check} {column}")) for check, column, broken in failures]), lambda f: f.isNotNull())
+    judged = enriched.withColumn("failed_checks", failed)
+    accepted = judged.filter(F.size("failed_checks") == 0).select(*[_declared(name).alias(name) for name in DECLARED_TYPES])
+    return accepted, judged.filter(F.size("failed_checks") > 0)
 
 
 def null_counts(df: DataFrame, columns, stage: str) -> DataFrame:
@@ -149,3 +166,34 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
     later = keyed.join(firsts, ORDER_COLUMN, "left_anti").withColumn("reason", F.lit("duplicate"))
     null_key = raw.where(F.col(KEY_COLUMN).isNull()).withColumn("reason", F.lit("null_key"))
     return null_key.unionByName(later)
+
+
+def late_corrections(raw: DataFrame) -> DataFrame:
+    """Fields in which a later line differs from the first line of the same customer.
+
+    Values are compared after parsing, so white space, the case of countries and genders,
+    and the form of numbers make no difference; two nulls are equal.  One row per later
+    line and field: SourceLine, column_name, CustomerId, kept_value and later_value, both
+    texts as delivered.
+
+    Only the lines of customers with several are parsed.  A customer may hold a large
+    share of all lines: the minimum is partially aggregated, and each later line joins a
+    single kept one, so adaptive execution can split the larger side.
+    """
+    fields = [c for c in CLEAN_COLUMNS if c != KEY_COLUMN]
+    extent = raw.filter(F.col(KEY_COLUMN).isNotNull()).groupBy(KEY_COLUMN).agg(F.min(ORDER_COLUMN).alias("_first"), F.max(ORDER_COLUMN).alias("_last"))
+    lines = raw.join(extent.filter("_first < _last"), KEY_COLUMN).withColumn("_texts", F.struct(*fields))
+    parsed = typed_lines(lines, ["_first", "_texts"]).select(KEY_COLUMN, ORDER_COLUMN, "_first", "_texts", F.struct(*fields).alias("_values"))
+    kept = parsed.filter(F.col(ORDER_COLUMN) == F.col("_first")).select(
+        KEY_COLUMN, F.col("_texts").alias("_kept_texts"), F.col("_values").alias("_kept_values")
+    )
+    pairs = parsed.filter(F.col(ORDER_COLUMN) > F.col("_first")).join(kept, KEY_COLUMN)
+    differences = [
+        F.when(
+            ~F.col(f"_kept_values.{c}").eqNullSafe(F.col(f"_values.{c}")),
+            F.struct(F.lit(c).alias("column_name"), F.col(f"_kept_texts.{c}").alias("kept_value"), F.col(f"_texts.{c}").alias("later_value")),
+        )
+        for c in fields
+    ]
+    found = pairs.select(ORDER_COLUMN, KEY_COLUMN, F.explode(F.array(*differences)).alias("_d")).filter("_d is not null")
+    return found.select(ORDER_COLUMN, "_d.column_name", KEY_COLUMN, "_d.kept_value", "_d.later_value")

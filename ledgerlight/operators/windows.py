@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlight.functions.money import rest_total, scaled_total
 from ledgerlight.session import new_run_folder, write_and_reload
 
 # Ship this module's task code by value, so Python workers need not import the package.
@@ -166,13 +167,13 @@ def running_total_head(
     ``value`` within the group.
 
     Those rows hold every earlier row of their own group, so the window only
-    needs the ``n`` rows a distributed top-k returns.  The sum is exact to
-    ``places`` decimals, so it does not depend on summation order.
+    needs the ``n`` rows a distributed top-k returns.  What ``places`` decimals hold is
+    summed exactly, so it does not depend on summation order; values of any size count in full.
     """
     head = df.orderBy(F.col(group).asc_nulls_first(), F.col(order).asc()).limit(n)
-    scale = float(10**places)
     w = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = F.sum(F.rint(F.col(value) * scale).cast("decimal(38,0)")).over(w).cast("double") / scale
+    exact = scaled_total(F.col(value), places).over(w).cast("double") / float(10**places)
+    running = exact + rest_total(F.col(value), places).over(w)
     return head.select(group, order, value, running.alias("running_total")).orderBy(
         F.col(group).asc_nulls_first(), F.col(order).asc()
     )

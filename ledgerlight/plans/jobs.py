@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.bins import bucketize
-from ledgerlight.operators import churn, cleaning, dashboard, model, portfolio, profiling, quality, revenue, segments
+from ledgerlight.operators import campaigns, churn, cleaning, dashboard, model, portfolio, profiling, quality, revenue, segments
 from ledgerlight.operators.quantiles import approx_quantiles, exact_quantiles
 from ledgerlight.plans import catalog, pipeline, questions, reports
 from ledgerlight.plans.pipeline import CustomerStages, stages_in
@@ -22,7 +22,7 @@ from ledgerlight.rules import AGE_BANDS, BALANCE_BANDS, CHURN_RISK, RETENTION_RI
 from ledgerlight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMN
 from ledgerlight.session import StageTables, new_run_folder
 from ledgerlight.sources import sinks, synthetic
-from ledgerlight.sources.extract import RAW_TABLE, read_dashboard_slices, read_raw_extract, table_path
+from ledgerlight.sources.extract import RAW_TABLE, read_country_metadata, read_dashboard_slices, read_raw_extract, table_path
 from ledgerlight.sources.outputs import outputs_of
 from ledgerlight.streaming.first_records import run_first_records
 
@@ -96,8 +96,7 @@ def clip_outliers(spark, data_dir):
 
 def clean_customers(spark, data_dir):
     """Rebuild and publish the clean table, its quality rules and the cleaning report."""
-    stages, _ = pipeline.audited_stages(spark, table_path(data_dir, RAW_TABLE), outputs_of(spark, data_dir))
-    return stages.clean
+    return pipeline.audited_stages(spark, table_path(data_dir, RAW_TABLE), outputs_of(spark, data_dir)).clean
 
 
 def cleaning_report(spark, data_dir):
@@ -110,15 +109,27 @@ def validate_quality(spark, data_dir):
 
 def schema_contract(spark, data_dir):
     """Publish the customers with their declared types, and list what breaks the declared schema."""
-    customers = _customers(spark, data_dir)
-    outputs_of(spark, data_dir).publish(quality.declared_types_export(customers), "customers_declared_types")
-    return quality.schema_contract(customers)
+    load_declared_table(spark, data_dir)
+    return quality.schema_contract(_customers(spark, data_dir))
+
+
+def load_declared_table(spark, data_dir):
+    """Publish the customers that the declared schema accepts, typed, and set the refused ones aside."""
+    accepted, refused = quality.split_by_declared_schema(_customers(spark, data_dir))
+    outputs = outputs_of(spark, data_dir)
+    outputs.publish(refused, "customers_refused")
+    return outputs.publish(accepted, "customers_declared_types")
+
+
+def late_corrections(spark, data_dir):
+    """Fields in which a later line disagrees with the kept line of its customer."""
+    return quality.late_corrections(read_raw(spark, data_dir))
 
 
 def rejected_rows(spark, data_dir):
     """Quarantine the rejected lines (all raw columns) and list them with the reason."""
     rejected = quality.rejected_lines(read_raw(spark, data_dir))
-    return outputs_of(spark, data_dir).publish(rejected, "rejected_lines").select(ORDER_COLUMN, "CustomerId", "reason")
+    return outputs_of(spark, data_dir).publish(rejected, "rejected_rows").select(ORDER_COLUMN, "CustomerId", "reason")
 
 
 def null_profile(spark, data_dir):
@@ -152,14 +163,17 @@ def enrich_customers(spark, data_dir):
 
 
 def segment_customers(spark, data_dir):
-    return outputs_of(spark, data_dir).publish(_stages(spark, data_dir).segmented, "segmented_customers")
+    return outputs_of(spark, data_dir).publish(_stages(spark, data_dir).segmented, "bank_customers_segmented")
 
 
 def load_customers_table(spark, data_dir):
     """Publish the priced customers and point the name ``customers`` at them."""
-    published = outputs_of(spark, data_dir).publish(_customers(spark, data_dir), catalog.CUSTOMERS_TABLE)
-    published.createOrReplaceTempView(catalog.CUSTOMERS_TABLE)
-    return spark.table(catalog.CUSTOMERS_TABLE)
+    return pipeline.load_customers(_customers(spark, data_dir), outputs_of(spark, data_dir))
+
+
+def batch_outputs(spark, data_dir):
+    """Run the whole batch job and count the rows of every output as a later session reads it."""
+    return pipeline.run_batch(spark, table_path(data_dir, RAW_TABLE), outputs_of(spark, data_dir))
 
 
 def value_segment(spark, data_dir):
@@ -228,6 +242,17 @@ def churn_by_geography(spark, data_dir):
     return churn.churn_by(_customers(spark, data_dir), "Geography")
 
 
+def country_churn_adjusted(spark, data_dir):
+    """Churn per country with the mix of customers held equal."""
+    countries = read_country_metadata(spark, table_path(data_dir, "country_metadata"))
+    return churn.adjusted_country_churn(_customers(spark, data_dir), countries)
+
+
+def retention_campaigns(spark, data_dir):
+    """Publish the outreach lists, each driver's in a folder of its own."""
+    return outputs_of(spark, data_dir).publish(campaigns.retention_lists(_customers(spark, data_dir)), "retention_lists", "driver")
+
+
 def churn_by_value_segment(spark, data_dir):
     return churn.churn_by(_customers(spark, data_dir), "ValueSegment")
 
@@ -524,7 +549,8 @@ def business_report_pack(spark, data_dir):
 def stream_first_records(spark, data_dir):
     """Read the extract as a stream, keep the first line per customer, return the table."""
     folder = new_run_folder(spark, "first-records")
-    source = table_path(data_dir, RAW_TABLE) + "*"  # one file or a folder of part files
+    path = table_path(data_dir, RAW_TABLE)
+    source = f"{path[:-1]}[{path[-1]}]"  # a pattern that only this name matches, be it a file or a folder of part files
     return run_first_records(spark, source, f"{folder}/table", f"{folder}/checkpoint")
 
 
@@ -537,6 +563,11 @@ def churn_model_fit(spark, data_dir):
     return model.score_customers(fitted, customers)
 
 
+def synthetic_customers(spark, data_dir, n: int | None = None, seed: int = 42):
+    """New customers from the bank's distributions, as many as the extract has unless told otherwise."""
+    return synthetic.synthetic_customers(read_raw(spark, data_dir), n, seed)
+
+
 def inject_defects(spark, data_dir, seed: int = 42):
     return synthetic.inject_defects(_stages(spark, data_dir).clean, seed)
 

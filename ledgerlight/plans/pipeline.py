@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import threading
 import uuid
-from functools import cached_property
+from functools import cached_property, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ from ledgerlight.operators.cleaning import (
     outlier_flags,
     typed_lines,
 )
-from ledgerlight.operators.quality import outlier_counts, validate_quality
+from ledgerlight.operators.quality import outlier_counts, rejected_lines, validate_quality
 from ledgerlight.operators.segments import (
     BalanceThresholds,
     add_revenue,
@@ -80,6 +80,10 @@ class CustomerStages:
         self._tables = self._tables or StageTables(self.spark, "stages")
         return self._tables.keep(df, name)
 
+    def _published(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` as a lasting output, if there are any; it is cheap to compute from the table before it."""
+        return df if self.outputs is None else self.outputs.publish(df, name)
+
     @property
     def raw(self) -> DataFrame:
         return fan_out(read_raw_extract(self.spark, self.raw_path, self.fmt))
@@ -97,11 +101,12 @@ class CustomerStages:
     def clean_with_order(self) -> DataFrame:
         """Clean customers plus the SourceLine of the kept line and what was clipped in it."""
         kept = deduplicated_filled(self.typed, self.fills).withColumns(outlier_flags())
-        return self._keep(clip_outliers(kept).select(ORDER_COLUMN, *CLEAN_COLUMNS, *outlier_flags()), "clean_customers")
+        return self._keep(clip_outliers(kept).select(ORDER_COLUMN, *CLEAN_COLUMNS, *outlier_flags()), "clean_lines", lasting=False)
 
-    @property
+    @cached_property
     def clean(self) -> DataFrame:
-        return self.clean_with_order.select(*CLEAN_COLUMNS)
+        """The 13-column clean customers."""
+        return self._published(self.clean_with_order.select(*CLEAN_COLUMNS), "bank_customers_clean")
 
     @property
     def outliers(self) -> DataFrame:
@@ -122,13 +127,12 @@ class CustomerStages:
     @cached_property
     def segmented(self) -> DataFrame:
         """Clean customers with their segments (17 columns)."""
-        found = add_segments(self.clean, self.thresholds).select(*SEGMENTED_COLUMNS)
-        return found if self.outputs is None else self.outputs.publish(found, "segmented_customers")
+        return self._published(add_segments(self.clean, self.thresholds).select(*SEGMENTED_COLUMNS), "bank_customers_segmented")
 
     @cached_property
     def enriched(self) -> DataFrame:
         """The 18-column customer table (segments and revenue), written once."""
-        return self._keep(add_revenue(self.segmented).select(*ENRICHED_COLUMNS), "customers")
+        return self._keep(add_revenue(self.segmented).select(*ENRICHED_COLUMNS), "bank_customers_revenue")
 
 
 _REGISTRY: dict[tuple, CustomerStages] = {}
@@ -175,10 +179,17 @@ def stages_in(spark: SparkSession, data_dir: str) -> CustomerStages:
     return stages_for(spark, table_path(data_dir, RAW_TABLE))
 
 
-def audited_stages(spark: SparkSession, raw_path: str, outputs: Outputs) -> tuple[CustomerStages, DataFrame]:
-    """Rebuild and publish the clean table, its quality rules and the cleaning report, which is returned too."""
+def audited_stages(spark: SparkSession, raw_path: str, outputs: Outputs) -> CustomerStages:
+    """Rebuild and publish the clean table, its quality rules and the cleaning report."""
     stages = CustomerStages(spark, raw_path, outputs=outputs)
-    return stages, stages.report
+    _ = stages.clean, stages.validation, stages.report  # each is written on first use
+    return stages
+
+
+def load_customers(customers: DataFrame, outputs: Outputs) -> DataFrame:
+    """Replace the table ``customers`` that reports, views and ad-hoc queries read."""
+    outputs.publish(customers, "customers").createOrReplaceTempView("customers")
+    return customers.sparkSession.table("customers")
 
 
 def refresh_customers(spark: SparkSession, raw_path: str, outputs: Outputs) -> DataFrame:
@@ -186,7 +197,23 @@ def refresh_customers(spark: SparkSession, raw_path: str, outputs: Outputs) -> D
 
     Returns the 18-column customer table, which is also registered as ``customers``.
     """
-    stages, _ = audited_stages(spark, raw_path, outputs)
-    customers = stages.enriched
-    customers.createOrReplaceTempView("customers")
-    return customers
+    return load_customers(audited_stages(spark, raw_path, outputs).enriched, outputs)
+
+
+#: The outputs of the batch job that other systems read, by their lasting names.
+BATCH_OUTPUTS = (
+    "bank_customers_clean",
+    "bank_customers_segmented",
+    "bank_customers_revenue",
+    "customers",
+    "rejected_rows",
+    "cleaning_report",
+)
+
+
+def run_batch(spark: SparkSession, raw_path: str, outputs: Outputs) -> DataFrame:
+    """Publish every output of the batch job, read each back and count its rows: output, row_count."""
+    refresh_customers(spark, raw_path, outputs)
+    outputs.publish(rejected_lines(read_raw_extract(spark, raw_path)), "rejected_rows")
+    counts = [outputs.read(name).agg(F.lit(name).alias("output"), F.count("*").alias("row_count")) for name in BATCH_OUTPUTS]
+    return reduce(DataFrame.unionByName, counts)

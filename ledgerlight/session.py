@@ -80,19 +80,31 @@ def shared_folder(spark: SparkSession) -> str:
     return work_folder(spark).rsplit("/", 2)[0]
 
 
+_REMOVED_AT_EXIT: set[str] = set()
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one run of a job; nothing else ever writes there."""
-    return f"{work_folder(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder for one run of a job; nothing else ever writes there.
+
+    It lies in a folder of this session, which goes when the session's JVM ends.
+    """
+    root = work_folder(spark)
+    if root not in _REMOVED_AT_EXIT:
+        path = spark._jvm.org.apache.hadoop.fs.Path(root)
+        files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        if files.mkdirs(path) and files.deleteOnExit(path):
+            _REMOVED_AT_EXIT.add(root)
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def write_and_reload(df: DataFrame, path: str) -> DataFrame:
+def write_and_reload(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet to a folder this run owns and read it back.
 
     The reloaded DataFrame starts a new lineage at a durable table, so later
     stages neither recompute the plan nor depend on executors that held it.
     """
-    df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 class StageTables:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerlight.functions.money import exact_mean
 from ledgerlight.functions.rounding import round_half_even
 from ledgerlight.operators.churn import stacked_levels
-from ledgerlight.operators.quantiles import BROADCAST_CANDIDATES, exact_quantiles
+from ledgerlight.operators.quantiles import exact_quantiles
 from ledgerlight.rules import HISTOGRAM_BINS
 
 NUMERIC_PROFILE = ("Age", "Balance", "CreditScore", "EstimatedSalary")
@@ -93,9 +93,10 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_PROFILE) ->
         F.max("value").alias("max"),
     )
     quartiles = exact_quantiles(stacked.where(F.col("value").isNotNull()), "value", [0.25, 0.5, 0.75], by=["column_name"], names=["p25", "p50", "p75"])
-    return moments.join(quartiles, "column_name", "left").select(
+    listed = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(moments, "column_name", "left").join(quartiles, "column_name", "left").select(
         "column_name",
-        "count",
+        F.coalesce("count", F.lit(0)).alias("count"),
         "mean",
         F.when(F.col("count") >= 2, F.col("std")).alias("std"),
         "min",
@@ -148,23 +149,30 @@ def histograms(df: DataFrame, spec: Sequence[tuple[str, int]] = HISTOGRAM_BINS,
 
 
 def box_stats(df: DataFrame, group: str = "Geography", value: str = "CreditScore") -> DataFrame:
-    """Quartiles, 1.5 x IQR whiskers and outlier counts of ``value`` per group."""
-    data = df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).select(group, F.col(value).cast("double").alias("v"))
-    quarts = exact_quantiles(data, "v", [0.25, 0.5, 0.75], by=[group], names=["q1", "median", "q3"])
-    fences = quarts.select(
-        group, "q1", "median", "q3",
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"),
-    )
-    if fences.count() <= BROADCAST_CANDIDATES:
-        fences = F.broadcast(fences)
-    joined = data.join(fences, group)
-    inside = (F.col("v") >= F.col("_lo")) & (F.col("v") <= F.col("_hi"))
-    return joined.groupBy(group, "q1", "median", "q3").agg(
-        F.count(F.lit(1)).alias("customers"),
+    """Quartiles, 1.5 x IQR whiskers and outlier counts of ``value`` per group.
+
+    Rows are first counted by group and value.  Scores take about a thousand values, so what
+    follows works on a small table however many customers there are; for a column with
+    values without number use :func:`~ledgerlight.operators.quantiles.exact_quantiles`.
+    """
+    data = df.select(group, F.col(value).cast("double").alias("v")).dropna()
+    counts = data.groupBy(group, "v").agg(F.count("*").alias("rows"))
+    in_group = Window.partitionBy(group)
+    counts = counts.withColumns({"_upto": F.sum("rows").over(in_group.orderBy("v")), "_n": F.sum("rows").over(in_group)})
+
+    def quartile(level: float) -> Column:
+        at = F.lit(level) * (F.col("_n") - 1).cast("double")
+        low, high = (F.min(F.when(F.col("_upto") > rank, F.col("v"))).over(in_group) for rank in (F.floor(at), F.ceil(at)))
+        return low + (at - F.floor(at).cast("double")) * (high - low)
+
+    boxed = counts.withColumns({name: quartile(level) for name, level in (("q1", 0.25), ("median", 0.5), ("q3", 0.75))})
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    inside = F.col("v").between(F.col("q1") - reach, F.col("q3") + reach)
+    return boxed.groupBy(group, "q1", "median", "q3").agg(
+        F.sum("rows").alias("customers"),
         F.min(F.when(inside, F.col("v"))).alias("lower_whisker"),
         F.max(F.when(inside, F.col("v"))).alias("upper_whisker"),
-        F.count_if(~inside).alias("outliers"),
+        F.sum(F.when(inside, 0).otherwise(F.col("rows"))).alias("outliers"),
     ).select(group, "customers", "q1", "median", "q3", "lower_whisker", "upper_whisker", "outliers")
 
 

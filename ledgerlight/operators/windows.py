@@ -3,8 +3,8 @@
 A window partitioned by country sends every customer of a country to one task;
 with three countries (one holding half the rows) that cannot scale.  Instead
 the rows are range-partitioned on (group, value, tie-break), which splits even
-a block of equal values across many tasks, and each task numbers its own
-rows.  Per-partition summaries (a few numbers per partition and group) are
+a block of equal values across many tasks, and each partition's rows are
+numbered by themselves.  Per-partition summaries (a few numbers per partition and group) are
 turned into offsets with small windows, and the offsets are added back with a
 join on (partition, group).  Results equal those of the textbook windows:
 
@@ -16,75 +16,18 @@ join on (partition, group).  Results equal those of the textbook windows:
 from __future__ import annotations
 
 import math
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ledgerlight.functions.money import rest_total, scaled_total
 from ledgerlight.session import new_run_folder, write_and_reload
 
-# Ship this module's task code by value, so Python workers need not import the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# Rows per range partition; each task holds one partition in memory.
+# Rows per range partition.
 ROWS_PER_PARTITION = 1_000_000
 BROADCAST_OFFSETS = 200_000
 
-_STAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("_kind", T.IntegerType()),
-        T.StructField("_pid", T.IntegerType()),
-        T.StructField("_g", T.StringType()),
-        T.StructField("_b", T.DoubleType()),
-        T.StructField("_t", T.LongType()),
-        T.StructField("_pos", T.LongType()),
-        T.StructField("_less", T.LongType()),
-        T.StructField("_count", T.LongType()),
-        T.StructField("_first", T.DoubleType()),
-        T.StructField("_last", T.DoubleType()),
-        T.StructField("_last_run", T.LongType()),
-    ]
-)
-
-
-def _number_partition(batches):
-    """Number the rows of one sorted range partition and summarise it per group."""
-    frames = [b for b in batches if len(b)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    # nulls sort lowest and are equal to each other
-    b = pdf["_b"].astype("float64").fillna(-np.inf)
-    pdf["_bk"] = b
-    pos = pdf.groupby("_g", sort=False).cumcount().astype("int64")
-    in_run = pdf.groupby(["_g", "_bk"], sort=False).cumcount().astype("int64")
-    rows = pd.DataFrame(
-        {
-            "_kind": 0,
-            "_pid": pdf["_pid"].astype("int32"),
-            "_g": pdf["_g"],
-            "_b": pdf["_b"],
-            "_t": pdf["_t"].astype("int64"),
-            "_pos": pos,
-            "_less": pos - in_run,
-        }
-    )
-    grouped = pdf.groupby("_g", sort=False)
-    summary = grouped.agg(
-        _pid=("_pid", "first"), _count=("_bk", "size"), _first=("_bk", "first"), _last=("_bk", "last")
-    ).reset_index()
-    last_run = pdf.merge(summary[["_g", "_last"]], on="_g")
-    last_run = last_run[last_run["_bk"] == last_run["_last"]].groupby("_g").size().rename("_last_run")
-    summary = summary.merge(last_run, left_on="_g", right_index=True)
-    summary["_kind"] = 1
-    yield pd.concat([rows, summary], ignore_index=True).reindex(columns=_STAGE_SCHEMA.names)
-
 
 def rank_within_groups(
     df: DataFrame,
@@ -108,10 +51,19 @@ def rank_within_groups(
     base = df.select(gkey.alias("_g"), F.col(value).cast("double").alias("_b"), F.col(tie_break).cast("long").alias("_t"))
     order = [F.col("_g").asc(), F.col("_b").asc_nulls_first(), F.col("_t").asc()]
     ranged = base.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    staged = ranged.withColumn("_pid", F.spark_partition_id()).select("_pid", "_g", "_b", "_t")
-    numbered = write_and_reload(staged.mapInPandas(_number_partition, _STAGE_SCHEMA), f"{folder}/numbered")
-
-    summaries = numbered.where(F.col("_kind") == 1).select("_pid", "_g", "_count", "_first", "_last", "_last_run")
+    placed = write_and_reload(ranged.withColumn("_pid", F.spark_partition_id()), f"{folder}/placed")
+    # a window sees the rows of one group in one range partition; nulls sort lowest and are equal
+    within = Window.partitionBy("_pid", "_g")
+    numbered = placed.withColumn("_bk", F.coalesce("_b", F.lit(float("-inf")))).withColumns(
+        {
+            "_pos": F.row_number().over(within.orderBy("_bk", "_t")) - 1,
+            "_less": F.rank().over(within.orderBy("_bk")) - 1,
+        }
+    )
+    runs = placed.groupBy("_pid", "_g", F.coalesce("_b", F.lit(float("-inf"))).alias("_bk")).agg(F.count("*").alias("_run"))
+    summaries = runs.groupBy("_pid", "_g").agg(
+        F.sum("_run").alias("_count"), F.min("_bk").alias("_first"), F.max("_bk").alias("_last"), F.max_by("_run", "_bk").alias("_last_run")
+    )
     by_pid = Window.partitionBy("_g").orderBy("_pid")
     prior = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     same_end = Window.partitionBy("_g", "_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, 0)
@@ -133,7 +85,7 @@ def rank_within_groups(
     offsets = write_and_reload(offsets, f"{folder}/offsets")
     if offsets.count() <= BROADCAST_OFFSETS:
         offsets = F.broadcast(offsets)
-    rows = numbered.where(F.col("_kind") == 0).select("_pid", "_g", "_b", "_t", "_pos", "_less")
+    rows = numbered.select("_pid", "_g", "_b", "_t", "_pos", "_less")
     joined = rows.join(offsets, ["_pid", "_g"])
     b_key = F.coalesce(F.col("_b"), F.lit(float("-inf")))
     less = F.col("_before") - F.when(b_key == F.col("_first"), F.col("_eq_before")).otherwise(F.lit(0)) + F.col("_less")

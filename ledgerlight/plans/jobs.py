@@ -557,6 +557,9 @@ def stream_first_records(spark, data_dir):
 def churn_model_fit(spark, data_dir):
     """Fit the churn classifier on the priced customers, publish it, score everyone."""
     customers, outputs = _customers(spark, data_dir), outputs_of(spark, data_dir)
+    if customers.filter(F.col(model.LABEL).isNotNull()).isEmpty():
+        # nothing to learn from; without a label there is no score
+        return customers.select("CustomerId", F.lit(None).cast("double").alias("churn_score"))
     location = outputs.new_version("churn_model")
     fitted = model.fit_churn_model(customers, location)
     outputs.finish(location)

@@ -46,7 +46,7 @@ def test_batch_job_publishes_every_output(spark, folder):
     for _ in range(2):
         assert jobs.enrich_customers(spark, folder).count() == 4
     outputs = outputs_of(spark, folder)
-    assert outputs.read("clean_customers").count() == outputs.read("segmented_customers").count() == 4
+    assert outputs.read("bank_customers_clean").count() == outputs.read("bank_customers_segmented").count() == 4
     assert rows(outputs.read("customers").select("CustomerId", "ValueSegment", "LifeStageSegment", "HighRiskChurn", "PremiumCustomer", "EstimatedAnnualRevenue")) == {
         (1, "Low-Value", "Young Professional", False, False, 368.0),
         (2, "High-Value", "Senior", False, False, 600.3),
@@ -87,7 +87,7 @@ def test_quality_audits(spark, folder):
     assert dict(outputs_of(spark, folder).read("customers_declared_types").dtypes)["Balance"] == "decimal(14,2)"
 
     assert rows(jobs.rejected_rows(spark, folder)) == {(5, 1, "duplicate"), (6, None, "null_key")}
-    assert outputs_of(spark, folder).read("rejected_lines").count() == 2
+    assert outputs_of(spark, folder).read("rejected_rows").count() == 2
     nulls = {(r["stage"], r["column_name"]): r["nulls"] for r in jobs.null_profile(spark, folder).collect()}
     assert {k for k, v in nulls.items() if v} == {("raw", "CustomerId"), ("before_fill", "CustomerId")}
 

@@ -84,7 +84,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_bucket(3) == 1, F.lit(False))
     labels = read_table(spark, data_dir, "labels").filter(~held_out).select("doc_id", "toxic")
-    scored = toxicity.score_documents(docs, toxicity.learn_toxicity(docs.join(labels, "doc_id")))
+    scored = toxicity.score_documents(docs, toxicity.learn_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 

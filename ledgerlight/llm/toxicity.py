@@ -110,11 +110,16 @@ def _word_sets(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: sorted(windows(t)))
 
 
-def learning_rows(labelled: DataFrame, most: int) -> tuple[list, list]:
-    """At most ``most`` rows (distinct words, label), drawn by a hash of doc_id: three quarters, and the rest."""
-    usable = labelled.filter("text is not null and toxic is not null")
-    picked = usable.select("doc_id", F.xxhash64("doc_id").alias("_draw")).distinct().orderBy("_draw", "doc_id").limit(most)
-    chosen = usable.join(F.broadcast(picked), "doc_id").dropDuplicates(["doc_id"])
+def learning_rows(docs: DataFrame, labels: DataFrame, most: int) -> tuple[list, list]:
+    """Rows (distinct words, label) of at most ``most`` labelled documents: three quarters, and the rest.
+
+    They are drawn by a hash of doc_id from the labels alone, so only the texts of those
+    documents move.  A drawn document without text or row in ``docs`` is left out, and one
+    with several labels is toxic if any of them says so.
+    """
+    known = labels.filter("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    drawn = known.withColumn("_draw", F.xxhash64("doc_id")).orderBy("_draw", "doc_id").limit(most)
+    chosen = docs.select("doc_id", "text").filter("text is not null").join(F.broadcast(drawn), "doc_id").dropDuplicates(["doc_id"])
     rows = chosen.select("_draw", "toxic", _word_sets("text").alias("words")).toLocalIterator()
     parts: tuple[list, list] = ([], [])
     for row in rows:
@@ -122,9 +127,9 @@ def learning_rows(labelled: DataFrame, most: int) -> tuple[list, list]:
     return parts
 
 
-def learn_toxicity(labelled: DataFrame, most_rows: int = 6000, least_texts: int = 3, least_ratio: float = 30) -> ToxicityModel:
-    """Fit on ``text`` and ``toxic`` (0 or 1) of at most ``most_rows`` labelled rows."""
-    return fit_toxicity(*learning_rows(labelled, most_rows), least_texts, least_ratio)
+def learn_toxicity(docs: DataFrame, labels: DataFrame, most_rows: int = 6000, least_texts: int = 3, least_ratio: float = 30) -> ToxicityModel:
+    """Fit on the ``text`` of at most ``most_rows`` documents and their ``toxic`` (0 or 1) in ``labels``."""
+    return fit_toxicity(*learning_rows(docs, labels, most_rows), least_texts, least_ratio)
 
 
 def fit_toxicity(seen: list, unseen: list, least_texts: int = 3, least_ratio: float = 30, frequent_share: float = 0.04) -> ToxicityModel:

@@ -190,11 +190,11 @@ def test_generated_keys_of_any_length_are_found(signs):
 def test_toxic_texts_score_higher(spark):
     texts = [prose(i, 80) + (" you are a vile grubworm, " + prose(-i, 5) if i % 4 == 0 else "") for i in range(400)]
     docs = documents(spark, texts).withColumn("toxic", (F.col("doc_id") % 4 == 0).cast("int"))
-    model = toxicity.learn_toxicity(docs.filter("doc_id < 300"))
+    model = toxicity.learn_toxicity(docs, docs.filter("doc_id < 300"))
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_documents(documents(spark, [*texts, None, ""]), model).collect()}
     assert all((scores[i] >= 0.7) == (i % 4 == 0) for i in range(300, 400))
     assert scores[400] == scores[401] < 0.5
-    assert toxicity.learn_toxicity(docs.limit(0)).scores == (0.0,)
+    assert toxicity.learn_toxicity(docs, docs.limit(0)).scores == (0.0,)
 
 
 def test_toxic_words_of_a_small_language_count(spark):
@@ -210,7 +210,7 @@ def test_toxic_words_of_a_small_language_count(spark):
         texts.append(" ".join(words))
     toxic = [i for i, t in enumerate(texts) if "çabruto" in t or "grubworm" in t]
     docs = documents(spark, texts).withColumn("toxic", F.col("doc_id").isin(toxic).cast("int"))
-    scores = toxicity.score_documents(docs.filter("doc_id >= 1500"), toxicity.learn_toxicity(docs.filter("doc_id < 1500"))).collect()
+    scores = toxicity.score_documents(docs.filter("doc_id >= 1500"), toxicity.learn_toxicity(docs, docs.filter("doc_id < 1500"))).collect()
     assert {r["doc_id"] for r in scores if r["score"] >= 0.7} == {i for i in toxic if i >= 1500}
 
 

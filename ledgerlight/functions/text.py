@@ -14,8 +14,6 @@ WHITESPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
 STRIP_PATTERN = rf"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
-# Alternating runs of letters and of non-letters.
-LETTER_RUNS = r"(\p{L}+|\P{L}+)"
 
 
 # The same white-space characters as one literal string, for a cheap first/last check.
@@ -53,19 +51,6 @@ def title_case(c: Column) -> Column:
     return F.regexp_replace(F.initcap(spaced), r"(\P{L}) ", "$1")
 
 
-def title_case_by_runs(c: Column) -> Column:
-    """Reference form of :func:`title_case` over letter runs (slower; used in tests)."""
-    runs = F.regexp_extract_all(c, F.lit(LETTER_RUNS), 1)
-    cased = F.transform(
-        runs,
-        lambda r: F.when(
-            r.rlike(r"^\p{L}"),
-            F.concat(F.upper(F.substring(r, 1, 1)), F.lower(F.substring(r, 2, 1 << 30))),
-        ).otherwise(r),
-    )
-    return F.when(c.isNotNull(), F.array_join(cased, ""))
-
-
 def standardize_category(c: Column, missing_token: str = "Nan") -> Column:
     """Strip, title-case, and turn the text left by a missing value back into null."""
     cased = title_case(strip_space(c))

@@ -145,3 +145,20 @@ def adjusted_country_churn(customers: DataFrame, countries: DataFrame) -> DataFr
         (F.sum("churned") / F.sum("rows")).alias("churn_rate"),
         (F.sum(rate * F.col("_stratum")) / F.sum("_stratum")).alias("adjusted_churn_rate"),
     )
+
+
+def churn_risk_profiles(customers: DataFrame, senior_from: int = 60) -> DataFrame:
+    """Churn of every combination of senior, inactive and single-product customers, and its lift over the overall rate.
+
+    Customers for whom one of the three or Exited is unknown are left out.
+    """
+    traits = {
+        "senior": F.col("Age") >= senior_from,
+        "inactive": F.col("IsActiveMember") == 0,
+        "single_product": F.col("NumOfProducts") == 1,
+    }
+    known = customers.select(*[held.alias(name) for name, held in traits.items()], "Exited").dropna()
+    profiles = known.groupBy(*traits).agg(F.count("*").alias("customers"), F.sum("Exited").alias("churned"))
+    rate = F.col("churned") / F.col("customers")
+    overall = F.lit(overall_churn_rate(customers)).cast("double")
+    return profiles.withColumns({"churn_rate": rate, "lift_vs_overall": F.try_divide(rate, overall)})

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerlight.functions.money import exact_sum
 from ledgerlight.functions.rounding import round_half_even
+from ledgerlight.operators.segments import churn_probability
 
 REVENUE = "EstimatedAnnualRevenue"
 
@@ -89,3 +90,34 @@ def revenue_hierarchy(df: DataFrame) -> DataFrame:
         "customers",
         "total_revenue",
     )
+
+
+def revenue_at_risk(customers: DataFrame) -> DataFrame:
+    """Revenue of the customers who stayed, and what of it churn is expected to take, per value segment and life stage.
+
+    Each customer's revenue counts by the probability of the fixed churn model.  Customers
+    without segment, life stage, revenue or probability are left out.
+    """
+    stayed = customers.filter(F.col("Exited") == 0).withColumn("_p", churn_probability())
+    known = stayed.dropna(subset=["ValueSegment", "LifeStageSegment", REVENUE, "_p"])
+    return known.groupBy("ValueSegment", "LifeStageSegment").agg(
+        F.count("*").alias("customers"),
+        revenue_sum().alias("total_revenue"),
+        F.sum(F.col("_p") * F.col(REVENUE)).alias("revenue_at_risk"),
+    )
+
+
+def revenue_by_life_stage(customers: DataFrame) -> DataFrame:
+    """Revenue of each value segment by life stage, and its share of the whole portfolio's revenue.
+
+    The whole includes customers without a segment or life stage.  Shares are null when it is 0.
+    """
+    parts = customers.groupBy("ValueSegment", "LifeStageSegment").agg(
+        F.count("*").alias("customers"), F.coalesce(revenue_sum(), F.lit(0.0)).alias("_revenue")
+    )
+    # a dozen parts at most, so the window over all of them is small
+    shared = parts.withColumn("_whole", F.sum("_revenue").over(Window.partitionBy()))
+    total = round_half_even(F.col("_revenue"), 2).alias("total_revenue")
+    share = F.try_divide(F.col("_revenue"), F.col("_whole")).alias("portfolio_share")
+    found = shared.dropna(subset=["ValueSegment", "LifeStageSegment"]).select("ValueSegment", "LifeStageSegment", "customers", total, share)
+    return found.orderBy("ValueSegment", F.desc("total_revenue"), "LifeStageSegment")

@@ -62,9 +62,3 @@ def business_report_pack(spark: SparkSession, customers: DataFrame, data_dir: st
     answers = answer_all(customers, registered)
     rows = [(name, int(df.count())) for name, df in answers.items()]
     return spark.createDataFrame(rows, "name string, row_count bigint")
-
-
-def customers_table(spark: SparkSession) -> DataFrame:
-    return spark.table(CUSTOMERS_TABLE)
-
-

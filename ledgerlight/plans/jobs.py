@@ -248,6 +248,10 @@ def country_churn_adjusted(spark, data_dir):
     return churn.adjusted_country_churn(_customers(spark, data_dir), countries)
 
 
+def churn_risk_profiles(spark, data_dir):
+    return churn.churn_risk_profiles(_customers(spark, data_dir))
+
+
 def retention_campaigns(spark, data_dir):
     """Publish the outreach lists, each driver's in a folder of its own."""
     return outputs_of(spark, data_dir).publish(campaigns.retention_lists(_customers(spark, data_dir)), "retention_lists", "driver")
@@ -323,6 +327,14 @@ def revenue_hierarchy(spark, data_dir):
     return revenue.revenue_hierarchy(_customers(spark, data_dir))
 
 
+def revenue_at_risk(spark, data_dir):
+    return revenue.revenue_at_risk(_customers(spark, data_dir))
+
+
+def revenue_by_life_stage_in_segment(spark, data_dir):
+    return revenue.revenue_by_life_stage(_customers(spark, data_dir))
+
+
 def revenue_report(spark, data_dir):
     return reports.revenue_report(_customers(spark, data_dir))
 

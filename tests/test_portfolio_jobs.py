@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import customer, raw_frame
-from ledgerlight.operators import churn, profiling, quality
+from ledgerlight.operators import churn, profiling, quality, revenue
 from ledgerlight.operators.segments import churn_probability
 from ledgerlight.operators.windows import running_total_head
 from ledgerlight.plans import jobs, pipeline
@@ -188,6 +188,31 @@ def test_each_customer_who_stayed_is_on_every_list_that_applies(spark):
     assert outputs_of(spark, folder).superseded("retention_lists") == []
 
 
+# ---- what churn costs -----------------------------------------------------------------------
+
+def test_risk_profiles_and_revenue_by_hand(spark):
+    rows = [
+        priced(spark, CustomerId=1, Age=60, Exited=1), priced(spark, CustomerId=2, Age=60, Exited=0), priced(spark, CustomerId=3, Age=59, Exited=0),
+        priced(spark, CustomerId=4, Age=None, Exited=1), priced(spark, CustomerId=5, Age=30, IsActiveMember=0, NumOfProducts=2, EstimatedAnnualRevenue=None),
+        priced(spark, CustomerId=6, Age=30, LifeStageSegment=None, EstimatedAnnualRevenue=27.0, Exited=None),
+    ]
+    customers = spark.createDataFrame(rows, ENRICHED_SCHEMA)
+    profiles = {tuple(r)[:3]: tuple(r)[3:] for r in churn.churn_risk_profiles(customers).collect()}
+    assert profiles == {  # 2 of 5 churned
+        (True, False, True): (2, 1, 0.5, 1.25), (False, False, True): (1, 0, 0.0, 0.0), (False, True, False): (1, 0, 0.0, 0.0),
+    }
+    (stage,) = revenue.revenue_by_life_stage(customers).collect()
+    assert tuple(stage) == ("Low-Value", "Established", 5, 36.0, 36 / 63)
+    (risk,) = revenue.revenue_at_risk(customers).collect()
+
+    def p(age):
+        return 1 / (1 + math.exp(2.6 - 0.045 * (age - 38) - 0.55 + 0.0000035 * (1 - 97_000)))
+
+    assert tuple(risk)[:4] == ("Low-Value", "Established", 2, 18.0) and risk["revenue_at_risk"] == pytest.approx(9 * (p(60) + p(59)))
+    nobody = customers.limit(0)
+    assert churn.churn_risk_profiles(nobody).count() == revenue.revenue_at_risk(nobody).count() == revenue.revenue_by_life_stage(nobody).count() == 0
+
+
 # ---- an empty portfolio ---------------------------------------------------------------------
 
 def test_an_empty_portfolio_has_figures_but_no_scores(spark):

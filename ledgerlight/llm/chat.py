@@ -53,7 +53,10 @@ class Layout:
     def turns(self, record: dict) -> list[Turn]:
         if self.messages:
             where, role, text = self.messages
-            return [(self.aliases.get(_said(m.get(role)), _said(m.get(role))), _said(m.get(text))) for m in record[where]]
+            found = [(self.aliases.get(_said(m.get(role)), _said(m.get(role))), _said(m.get(text))) for m in record[where]]
+            # some records keep the system text beside the list
+            lead = record.get("system")
+            return [("system", lead), *found] if isinstance(lead, str) and lead and "system" not in dict(found) else found
         joined: dict[str, list[str]] = {}
         for role, name in self.roles:
             if name in record:
@@ -89,17 +92,38 @@ def fingerprint(paths: set[str]) -> str:
 
 
 _BY_FINGERPRINT = {fingerprint(shape): layout for layout in LAYOUTS for shape in layout.shapes()}
-_USED = set().union(*(shape for layout in LAYOUTS for shape in layout.shapes()))
+_LISTED, _SINGLE = (
+    set().union(*(shape for layout in LAYOUTS for shape in layout.shapes() if bool(layout.messages) == listed)) for listed in (True, False)
+)
 #: Stands for the layout of a record that none of the declared ones fits.
 UNKNOWN = "unknown"
 
 
+def _layout_of(value: object) -> Layout | None:
+    """The layout that a record's fields point to; beside a list of messages, single fields do not matter."""
+    if not isinstance(value, dict):
+        return None
+    paths = field_paths(value)
+    layout = _BY_FINGERPRINT.get(fingerprint(paths & _LISTED or paths & _SINGLE))
+    if layout and layout.messages:
+        listed = value[layout.messages[0]]
+        return layout if isinstance(listed, list) and all(isinstance(m, dict) for m in listed) else None
+    return layout
+
+
 def read_record(record: str | None) -> tuple[str | None, list[Turn]]:
-    """The layout's name and the (role, text) turns of a JSON record; fields that no layout uses do not matter."""
+    """The layout's name and the (role, text) turns of a JSON record.
+
+    Fields that no layout uses do not matter.  Text that is not JSON, and messages that are
+    no objects, are of unknown layout and have no turns; null and empty text have no layout.
+    """
     if not record:
         return None, []
-    value = json.loads(record)
-    layout = _BY_FINGERPRINT.get(fingerprint(field_paths(value) & _USED)) if isinstance(value, dict) else None
+    try:
+        value = json.loads(record)
+        layout = _layout_of(value)
+    except (ValueError, RecursionError):
+        layout = None
     return (layout.name, layout.turns(value)) if layout else (UNKNOWN, [])
 
 

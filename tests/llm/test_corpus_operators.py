@@ -237,6 +237,25 @@ def test_layouts_become_the_same_turns(record):
     assert chat.canonical_turns('{"other": 1}') == chat.canonical_turns(None) == []
 
 
+@pytest.mark.parametrize(
+    ("record", "expected"),
+    [
+        ('{"prompt": "hi", "messages": [{"role": "user", "content": "hi"}]}', ("messages", [("user", "hi")])),
+        ('{"system": "be kind", "conversations": [{"from": "human", "value": "hi"}]}', ("conversations", [("system", "be kind"), ("user", "hi")])),
+        ('{"system": "no", "messages": [{"role": "system", "content": "yes"}]}', ("messages", [("system", "yes")])),
+        ('{"messages": []}', ("messages", [])),
+        ('{"messages": ["hi"]}', (chat.UNKNOWN, [])),
+        ('{"messages": [{"role": "user", "content": "hi"}, "yo"]}', (chat.UNKNOWN, [])),
+        ("not json", (chat.UNKNOWN, [])),
+        ("[" * 100_000, (chat.UNKNOWN, [])),
+        ("[1]", (chat.UNKNOWN, [])),
+        ("", (None, [])),
+    ],
+)
+def test_broken_and_mixed_records_do_not_stop_a_job(record, expected):
+    assert chat.read_record(record) == expected
+
+
 def test_other_fields_do_not_hide_a_conversation(spark):
     # made-up chats
     known = '{"id": 7, "conversations": [{"from": "human", "value": "hi", "at": 1}, {"from": "gpt", "value": "yo"}]}'

@@ -1,4 +1,4 @@
-"""Parsing numbers out of delivered text, with junk becoming null."""
+"""Parsing numbers out of delivered text, with junk becoming null, and writing them as such text."""
 
 from __future__ import annotations
 
@@ -74,3 +74,15 @@ def parse_currency(c: Column) -> Column:
     reads as 15; what is left must be a plain decimal number or the result is null
     (``$nan``, ``-``, ``.``, ``1.2.3``)."""
     return finite(currency_value(currency_digits(c)))
+
+
+def plain_text(x: Column) -> Column:
+    """A number from 0 up in plain digits that read back as the same number.
+
+    Very large and very small ones print with an exponent, which parsing would take for digits.
+    """
+    parts = F.split(x.cast("string"), "E")
+    digits, exponent = F.translate(parts[0], ".", ""), F.try_element_at(parts, F.lit(2)).cast("int")
+    large = F.concat(F.rpad(digits, exponent + 1, F.lit("0")), F.lit("."), F.substr(digits, exponent + 2), F.lit("0"))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    return F.when(exponent.isNull(), parts[0]).when(exponent > 0, large).otherwise(small)

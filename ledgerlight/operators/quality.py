@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlight.functions.numeric import plain_text
 from ledgerlight.operators.cleaning import outlier_flags, typed_lines
 from ledgerlight.rules import ALLOWED_GENDER, ALLOWED_GEOGRAPHY, CLIP_BOUNDS
 from ledgerlight.schema import CLEAN_COLUMNS, DECLARED_TYPES, KEY_COLUMN, ORDER_COLUMN, RECORD_COLUMNS
@@ -197,3 +198,37 @@ def late_corrections(raw: DataFrame) -> DataFrame:
     ]
     found = pairs.select(ORDER_COLUMN, KEY_COLUMN, F.explode(F.array(*differences)).alias("_d")).filter("_d is not null")
     return found.select(ORDER_COLUMN, "_d.column_name", KEY_COLUMN, "_d.kept_value", "_d.later_value")
+
+
+def delivered_text(customers: DataFrame, name: str) -> Column:
+    """A field as the extract delivers it: as text, and a balance in plain digits."""
+    return plain_text(F.col(name)) if dict(customers.dtypes)[name] == "double" else F.col(name).cast("string")
+
+
+def recovered_fields(truth: DataFrame, dirty: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """``column_name, customers, damaged, wrong_after``: what cleaning did not bring back, per field.
+
+    ``truth`` holds known-good customers and ``dirty`` their lines with defects, each field in
+    the text that an undamaged line would have.  ``cleaned`` holds the customers cleaned from
+    those lines, with the SourceLine of the kept one.  ``damaged`` counts customers whose kept
+    line differs from the truth in this field, ``wrong_after`` those whose cleaned value does.
+    """
+    fields = [c for c in CLEAN_COLUMNS if c != KEY_COLUMN]
+    before = dirty.select(ORDER_COLUMN, F.struct(*fields).alias("_line"))
+    after = cleaned.select(KEY_COLUMN, ORDER_COLUMN, F.struct(*fields).alias("_after"))
+    known = truth.select(KEY_COLUMN, F.struct(*fields).alias("_truth"), F.struct(*[delivered_text(truth, c).alias(c) for c in fields]).alias("_text"))
+    joined = known.join(after, KEY_COLUMN, "left").join(before, ORDER_COLUMN, "left")
+
+    def differing(name: str, a: str, b: str) -> Column:
+        return F.count_if(~F.col(f"{a}.{name}").eqNullSafe(F.col(f"{b}.{name}")))
+
+    counted = joined.agg(F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.count(F.lit(1)).alias("customers"),
+            differing(c, "_line", "_text").alias("damaged"),
+            differing(c, "_after", "_truth").alias("wrong_after"),
+        )
+        for c in fields
+    ]).alias("_fields"))
+    return counted.select(F.inline("_fields"))

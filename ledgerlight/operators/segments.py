@@ -7,6 +7,7 @@ later filter never changes anyone's segment.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -144,20 +145,25 @@ def risk_score(weights: RiskWeights = CHURN_RISK) -> Column:
     return score.cast("int")
 
 
-def churn_probability(model: PropensityModel = PROPENSITY) -> Column:
-    """Logistic churn probability from the fixed model; null when Age or Balance is null."""
+def propensity_terms(model: PropensityModel = PROPENSITY) -> dict[str, tuple[float, Column]]:
+    """Weight and value of each term of the fixed churn model; the log-odds are the sum of their products."""
 
     def ind(cond: Column) -> Column:
         return F.when(cond, F.lit(1.0)).otherwise(F.lit(0.0))
 
-    z = (
-        F.lit(model.intercept)
-        + F.lit(model.age_coef) * (F.col("Age") - F.lit(model.age_center))
-        + F.lit(model.inactive) * ind(F.col("IsActiveMember") == 0)
-        + F.lit(model.single_product) * ind(F.col("NumOfProducts") == 1)
-        + F.lit(model.many_products) * ind(F.col("NumOfProducts") >= 3)
-        + F.lit(model.germany) * ind(F.col("Geography") == "Germany")
-        + F.lit(model.female) * ind(F.col("Gender") == "Female")
-        + F.lit(model.balance_coef) * (F.col("Balance") - F.lit(model.balance_center))
-    )
+    return {
+        "intercept": (model.intercept, F.lit(1.0)),
+        "age": (model.age_coef, F.col("Age") - F.lit(model.age_center)),
+        "inactive": (model.inactive, ind(F.col("IsActiveMember") == 0)),
+        "single_product": (model.single_product, ind(F.col("NumOfProducts") == 1)),
+        "three_plus_products": (model.many_products, ind(F.col("NumOfProducts") >= 3)),
+        "germany": (model.germany, ind(F.col("Geography") == "Germany")),
+        "female": (model.female, ind(F.col("Gender") == "Female")),
+        "balance": (model.balance_coef, F.col("Balance") - F.lit(model.balance_center)),
+    }
+
+
+def churn_probability(model: PropensityModel = PROPENSITY) -> Column:
+    """Logistic churn probability from the fixed model; null when Age or Balance is null."""
+    z = reduce(Column.__add__, [F.lit(weight) * value for weight, value in propensity_terms(model).values()])
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))

@@ -112,6 +112,24 @@ def rank_within_groups(
     return carried.join(ranked, tie_break)
 
 
+def totals_below(df: DataFrame, group: str, value: str, measures: Sequence[str]) -> DataFrame:
+    """Add ``<measure>_below``: the measure's total over the group's rows with a smaller value.
+
+    A group holds each value once.  Rows are range-partitioned, so a group of any size is
+    spread over tasks; each partition adds the totals of those before it.
+    """
+    ranged = df.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
+    placed = write_and_reload(ranged, f"{new_run_folder(df.sparkSession, 'totals')}/placed")
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    # one row per partition and group
+    sums = placed.groupBy("_pid", group).agg(*[F.sum(m).alias(m) for m in measures])
+    offsets = sums.select("_pid", group, *[F.coalesce(F.sum(m).over(before), F.lit(0)).alias(f"_{m}") for m in measures])
+    running = placed.withColumns({f"{m}_below": F.coalesce(F.sum(m).over(within), F.lit(0)) for m in measures})
+    joined = running.join(offsets, ["_pid", group])
+    return joined.select(*df.columns, *[(F.col(f"{m}_below") + F.col(f"_{m}")).alias(f"{m}_below") for m in measures])
+
+
 def running_total_head(
     df: DataFrame, group: str, order: str, value: str, n: int, places: int = 2
 ) -> DataFrame:

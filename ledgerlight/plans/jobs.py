@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlight.functions.bins import bucketize
-from ledgerlight.operators import campaigns, churn, cleaning, dashboard, model, portfolio, profiling, quality, revenue, segments
+from ledgerlight.operators import campaigns, churn, cleaning, dashboard, insights, model, portfolio, profiling, quality, revenue, segments
 from ledgerlight.operators.quantiles import approx_quantiles, exact_quantiles
 from ledgerlight.plans import catalog, pipeline, questions, reports
 from ledgerlight.plans.pipeline import CustomerStages, stages_in
 from ledgerlight.rules import AGE_BANDS, BALANCE_BANDS, CHURN_RISK, RETENTION_RISK, TENURE_BANDS
-from ledgerlight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, ORDER_COLUMN
+from ledgerlight.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, KEY_COLUMN, ORDER_COLUMN
 from ledgerlight.session import StageTables, new_run_folder
 from ledgerlight.sources import sinks, synthetic
 from ledgerlight.sources.extract import RAW_TABLE, read_country_metadata, read_dashboard_slices, read_raw_extract, table_path
@@ -257,6 +257,14 @@ def retention_campaigns(spark, data_dir):
     return outputs_of(spark, data_dir).publish(campaigns.retention_lists(_customers(spark, data_dir)), "retention_lists", "driver")
 
 
+def retention_what_if(spark, data_dir):
+    return campaigns.retention_what_if(_customers(spark, data_dir))
+
+
+def risk_score_backtest(spark, data_dir):
+    return campaigns.risk_score_backtest(_customers(spark, data_dir))
+
+
 def churn_by_value_segment(spark, data_dir):
     return churn.churn_by(_customers(spark, data_dir), "ValueSegment")
 
@@ -339,6 +347,16 @@ def revenue_report(spark, data_dir):
     return reports.revenue_report(_customers(spark, data_dir))
 
 
+def insights_report(spark, data_dir):
+    """Publish the written insights report with the current figures, and return them."""
+    outputs = outputs_of(spark, data_dir)
+    figures = outputs.publish(insights.insight_figures(_customers(spark, data_dir)), "insights")
+    location = outputs.new_version("insights_report")
+    insights.report_text(figures).write.text(location)
+    outputs.finish(location)
+    return figures.drop("statement")
+
+
 # ---- segments and profiles ----------------------------------------------------------------
 
 def segment_summary(spark, data_dir):
@@ -578,6 +596,10 @@ def churn_model_fit(spark, data_dir):
     return model.score_customers(fitted, customers)
 
 
+def churn_model_refit(spark, data_dir):
+    return model.refit_churn_weights(_customers(spark, data_dir))
+
+
 def synthetic_customers(spark, data_dir, n: int | None = None, seed: int = 42):
     """New customers from the bank's distributions, as many as the extract has unless told otherwise."""
     return synthetic.synthetic_customers(read_raw(spark, data_dir), n, seed)
@@ -589,3 +611,16 @@ def inject_defects(spark, data_dir, seed: int = 42):
 
 def append_duplicates(spark, data_dir, seed: int = 42):
     return synthetic.append_duplicates(_stages(spark, data_dir).clean, 120, seed)
+
+
+def cleaning_recovery(spark, data_dir, seed: int = 42):
+    """Dirty the clean customers, clean them again from scratch, and count what does not come back."""
+    truth, tables = _stages(spark, data_dir).clean, StageTables(spark, "recovery")
+    defects = synthetic.inject_defects(truth, seed)
+    fields = [c for c in CLEAN_COLUMNS if c != KEY_COLUMN]
+    delivered = defects.select(
+        ORDER_COLUMN, F.col(ORDER_COLUMN).alias("RowNumber"), KEY_COLUMN, *[quality.delivered_text(defects, c).alias(c) for c in fields]
+    )
+    dirty = tables.keep(delivered, "dirty")
+    cleaned = CustomerStages(spark, f"{tables.folder}/dirty").clean_with_order
+    return quality.recovered_fields(truth, dirty, cleaned)

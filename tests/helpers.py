@@ -23,3 +23,14 @@ def customer(cid, **fields):
     }
     base.update(fields)
     return base
+
+
+def priced(**fields):
+    """One priced customer with some fields set, as a row of ENRICHED_SCHEMA."""
+    base = {
+        "CustomerId": 1, "Surname": "Name", "CreditScore": 650.0, "Geography": "France", "Gender": "Male", "Age": 40, "Tenure": 3,
+        "Balance": 1.0, "NumOfProducts": 1, "HasCrCard": 1, "IsActiveMember": 1, "EstimatedSalary": 5.0, "Exited": 0,
+        "ValueSegment": "Low-Value", "LifeStageSegment": "Established", "HighRiskChurn": False, "PremiumCustomer": False,
+        "EstimatedAnnualRevenue": 9.0,
+    }
+    return tuple((base | fields).values())

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from helpers import customer, raw_frame
+from helpers import customer, priced, raw_frame
 from ledgerlight.operators import churn, profiling, quality, revenue
 from ledgerlight.operators.segments import churn_probability
 from ledgerlight.operators.windows import running_total_head
@@ -28,17 +28,6 @@ def extract(spark, rows):
     return folder
 
 
-def priced(spark, **fields):
-    """One priced customer with some fields set."""
-    base = {
-        "CustomerId": 1, "Surname": "Name", "CreditScore": 650.0, "Geography": "France", "Gender": "Male", "Age": 40, "Tenure": 3,
-        "Balance": 1.0, "NumOfProducts": 1, "HasCrCard": 1, "IsActiveMember": 1, "EstimatedSalary": 5.0, "Exited": 0,
-        "ValueSegment": "Low-Value", "LifeStageSegment": "Established", "HighRiskChurn": False, "PremiumCustomer": False,
-        "EstimatedAnnualRevenue": 9.0,
-    }
-    return tuple((base | fields).values())
-
-
 # ---- new customers --------------------------------------------------------------------------
 
 def test_new_customers_follow_their_distributions(spark):
@@ -86,11 +75,11 @@ def test_new_ids_avoid_the_extract_and_repeat_with_the_seed(spark):
 
 def test_the_declared_schema_rounds_half_away_and_refuses_what_does_not_fit(spark):
     rows = [
-        priced(spark, CustomerId=1, CreditScore=650.5, Balance=97123.455, EstimatedAnnualRevenue=1.005),
-        priced(spark, CustomerId=2, Balance=2.5e12), priced(spark, CustomerId=3, Balance=1e35),
-        priced(spark, CustomerId=4, CreditScore=850.4), priced(spark, CustomerId=5, Surname="é" * 51), priced(spark, CustomerId=6, Surname="é" * 50),
-        priced(spark, CustomerId=None), priced(spark, CustomerId=7, Geography="Italy", NumOfProducts=70_000),
-        priced(spark, CustomerId=8, CreditScore=None, Surname=None, Balance=None, Exited=None, HighRiskChurn=None),
+        priced(CustomerId=1, CreditScore=650.5, Balance=97123.455, EstimatedAnnualRevenue=1.005),
+        priced(CustomerId=2, Balance=2.5e12), priced(CustomerId=3, Balance=1e35),
+        priced(CustomerId=4, CreditScore=850.4), priced(CustomerId=5, Surname="é" * 51), priced(CustomerId=6, Surname="é" * 50),
+        priced(CustomerId=None), priced(CustomerId=7, Geography="Italy", NumOfProducts=70_000),
+        priced(CustomerId=8, CreditScore=None, Surname=None, Balance=None, Exited=None, HighRiskChurn=None),
     ]
     accepted, refused = quality.split_by_declared_schema(spark.createDataFrame(rows, ENRICHED_SCHEMA))
     found = {r["CustomerId"]: r for r in accepted.collect()}
@@ -192,9 +181,9 @@ def test_each_customer_who_stayed_is_on_every_list_that_applies(spark):
 
 def test_risk_profiles_and_revenue_by_hand(spark):
     rows = [
-        priced(spark, CustomerId=1, Age=60, Exited=1), priced(spark, CustomerId=2, Age=60, Exited=0), priced(spark, CustomerId=3, Age=59, Exited=0),
-        priced(spark, CustomerId=4, Age=None, Exited=1), priced(spark, CustomerId=5, Age=30, IsActiveMember=0, NumOfProducts=2, EstimatedAnnualRevenue=None),
-        priced(spark, CustomerId=6, Age=30, LifeStageSegment=None, EstimatedAnnualRevenue=27.0, Exited=None),
+        priced(CustomerId=1, Age=60, Exited=1), priced(CustomerId=2, Age=60, Exited=0), priced(CustomerId=3, Age=59, Exited=0),
+        priced(CustomerId=4, Age=None, Exited=1), priced(CustomerId=5, Age=30, IsActiveMember=0, NumOfProducts=2, EstimatedAnnualRevenue=None),
+        priced(CustomerId=6, Age=30, LifeStageSegment=None, EstimatedAnnualRevenue=27.0, Exited=None),
     ]
     customers = spark.createDataFrame(rows, ENRICHED_SCHEMA)
     profiles = {tuple(r)[:3]: tuple(r)[3:] for r in churn.churn_risk_profiles(customers).collect()}

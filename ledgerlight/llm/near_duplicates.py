@@ -7,8 +7,10 @@
 2. Documents with the same set are one node.  Nodes whose sketches agree in a
    band of coordinates meet in a bucket.
 3. All nodes of a bucket are compared on their full sets.  Large buckets are cut
-   into chunks and each pair of chunks is one task, which returns a forest of the
-   links it confirms, never all pairs.
+   into chunks, and each chunk is first compared with one node that leads the bucket.
+   Nodes linked to it are connected and need no comparison with each other; only
+   chunks of the others meet every chunk.  So a tight group of any size takes linear
+   work.  A task returns a forest of the links it confirms, never all pairs.
 4. Linked nodes are contracted until no link is left.
 
 A node is named by 64 bits of its set's hash; a billion different documents
@@ -22,7 +24,7 @@ from math import ceil, log
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -176,6 +178,59 @@ def confirmed_forest(nodes: np.ndarray, chunks: np.ndarray, sets: list[np.ndarra
     return found
 
 
+def linked_to_first(sets: list[np.ndarray], similarity: float) -> np.ndarray:
+    """Which of the sets are linked to the first one, itself included."""
+    sizes = np.array([len(s) for s in sets], dtype=np.int64)
+    held = np.isin(np.concatenate(sets), sets[0])
+    common = np.bincount(np.repeat(np.arange(len(sets)), sizes)[held], minlength=len(sets))
+    return 100 * common >= round(100 * similarity) * (sizes[0] + sizes - common)
+
+
+def _chunks(nodes: Column, shingles: Column) -> Column:
+    """Chunks for so many nodes with so many shingles in all."""
+    return F.greatest(F.ceil(nodes / _CHUNK), F.ceil(shingles / _CHUNK_SHINGLES)).cast("int")
+
+
+def _compared_with_leads(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``bucket, node, lead, n_shingles, near`` for the nodes of large buckets: whether each is linked to its bucket's lead."""
+    large = members.filter("chunks > 1")
+    asked = large.select("bucket", "node", "lead", "n_shingles", F.pmod(F.xxhash64("node"), "chunks").cast("int").alias("chunk"))
+    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+    # the lead comes to every chunk, marked by the size that only it lacks
+    leads = large.filter("node = lead").select("bucket", "node", "lead", F.lit(None).cast("long").alias("n_shingles"), every_chunk)
+
+    def compare(frame: pd.DataFrame) -> pd.DataFrame:
+        frame = frame.sort_values("n_shingles", na_position="first")
+        frame["near"] = linked_to_first([np.asarray(s, dtype=np.int64) for s in frame["set"]], similarity)
+        return frame.iloc[1:][["bucket", "node", "lead", "n_shingles", "near"]]
+
+    rows = asked.unionByName(leads).join(sets, "node")
+    return rows.groupBy("bucket", "chunk").applyInPandas(compare, "bucket long, node long, lead long, n_shingles long, near boolean")
+
+
+def dealt_chunks(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """``bucket, node, chunk, low, high``: the pairs of chunks that are still to be compared, with their nodes.
+
+    A small bucket is one chunk.  In a large one, the nodes apart from the lead fill the first
+    chunks, and these meet all chunks; those near it do not meet each other.
+    """
+    def counted(rows: Column) -> Column:
+        return _chunks(F.count_if(rows), F.coalesce(F.sum(F.when(rows, F.col("n_shingles"))), F.lit(0)))
+
+    sides = compared.groupBy("bucket").agg(counted(~F.col("near")).alias("apart"), counted(F.col("near")).alias("together"))
+    mark = F.xxhash64("node")
+    chunk = F.when(F.col("near"), F.col("apart") + F.pmod(mark, "together")).otherwise(F.pmod(mark, "apart")).cast("int")
+    met = F.when(F.col("near"), F.col("apart")).otherwise(F.col("apart") + F.col("together"))
+    large = (
+        compared.join(sides.filter("apart > 0"), "bucket")
+        .withColumn("chunk", chunk)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), met - 1)))
+        .select("bucket", "node", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
+    )
+    zero = F.lit(0)
+    return large.unionByName(members.filter("chunks = 1").select("bucket", "node", zero.alias("chunk"), zero.alias("low"), zero.alias("high")))
+
+
 def _confirmed_links(
     docs: DataFrame, sketched: DataFrame, classes: DataFrame, words: int, similarity: float, tables: StageTables
 ) -> DataFrame:
@@ -190,8 +245,7 @@ def _confirmed_links(
         .filter("nodes > 1")
         .groupBy("nodes", "shingles", "members", "least")  # bands that bring the same nodes together count once
         .agg(F.min("bucket").alias("bucket"))
-        .withColumn("chunks", F.greatest(F.ceil(F.col("nodes") / _CHUNK), F.ceil(F.col("shingles") / _CHUNK_SHINGLES)).cast("int"))
-        .select("bucket", "chunks")
+        .select("bucket", F.col("least").alias("lead"), _chunks(F.col("nodes"), F.col("shingles")).alias("chunks"))
     )
     members = tables.keep(entries.join(buckets, "bucket"), "members")
     wanted = members.select("node").distinct().join(named, "node").select("_id", F.col("node").alias("_node"))
@@ -204,21 +258,16 @@ def _confirmed_links(
             yield made[made["node"].to_numpy() == names]
 
     sets = tables.keep(texts.select("text", "_node").mapInPandas(recomputed, "node long, set array<long>").dropDuplicates(["node"]), "sets")
-    own = F.pmod(mark, F.col("chunks")).cast("int")
-    pairs = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
-    dealt = (
-        members.withColumn("chunk", own)
-        .withColumn("other", pairs)
-        .select("bucket", "node", "chunk", F.least("chunk", "other").alias("low"), F.greatest("chunk", "other").alias("high"))
-    )
+    compared = tables.keep(_compared_with_leads(members, sets, similarity), "compared")
 
     def confirm(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.sort_values("node")
         full = [np.asarray(s, dtype=np.int64) for s in frame["set"]]
         return pd.DataFrame(confirmed_forest(frame["node"].to_numpy(), frame["chunk"].to_numpy(), full, similarity), columns=["a", "b"])
 
-    found = dealt.join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(confirm, "a long, b long")
-    return tables.keep(found.distinct(), "links")
+    found = dealt_chunks(members, compared).join(sets, "node").groupBy("bucket", "low", "high").applyInPandas(confirm, "a long, b long")
+    led = compared.filter("near AND node != lead").select(F.col("node").alias("a"), F.col("lead").alias("b"))
+    return tables.keep(found.union(led).distinct(), "links")
 
 
 def connected(links: DataFrame, tables: StageTables) -> DataFrame:
@@ -255,7 +304,7 @@ def group_near_duplicates(docs: DataFrame, tables: StageTables, words: int = 5,
     sketched = tables.keep(document_sketches(docs, words, similarity), "sketched")
     classes = tables.keep(sketched.filter("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")), "classes")
     groups = connected(_confirmed_links(docs, sketched, classes, words, similarity, tables), tables)
-    tables.drop("entries", "members", "sets")
+    tables.drop("entries", "members", "sets", "compared")
     grouped = classes.join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     named = tables.keep(grouped.join(least, "group").select("node", "component_id"), "named")

@@ -323,7 +323,9 @@ def test_tokens_stay_the_same_when_words_are_forgotten(monkeypatch):
 
 # ---- near-duplicates ------------------------------------------------------------------------
 
-def test_components_match_brute_force(spark):
+@pytest.mark.parametrize("chunk", [512, 2])
+def test_components_match_brute_force(spark, monkeypatch, chunk):
+    monkeypatch.setattr(near_duplicates, "_CHUNK", chunk)
     rng, texts = random.Random(12), []
     for group in range(12):
         words = prose(group, 120).split()
@@ -358,6 +360,18 @@ def test_chunks_of_a_large_bucket_lose_no_link(spark, monkeypatch):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_nodes_near_the_lead_are_not_compared_with_each_other(spark):
+    compared = spark.range(5000).selectExpr("7L AS bucket", "id AS node", "0L AS lead", "60L AS n_shingles", "id > 2 OR id = 0 AS near")
+    members = spark.createDataFrame([(8, 1, 1, 60, 1), (8, 2, 1, 60, 1)], "bucket long, node long, lead long, n_shingles long, chunks int")
+    dealt = near_duplicates.dealt_chunks(members, compared).cache()
+    pairs = {tuple(r) for r in dealt.select("bucket", "low", "high").distinct().collect()}
+    # ten chunks near the lead and one of the two other nodes: 11 pairs of chunks, where all pairs would be 66
+    assert pairs == {(8, 0, 0), *((7, 0, other) for other in range(11))}
+    assert dealt.filter("bucket = 7").select("node").distinct().count() == 5000
+    tight = near_duplicates.dealt_chunks(members, compared.filter("near"))
+    assert tight.filter("bucket = 7").isEmpty()
+
+
 def test_rows_delivered_twice_or_without_id_stay_once(spark):
     a, b, c, d = (prose(i, 80) for i in range(20, 24))
     rows = [(1, a), (1, a), (2, b), (None, b), (None, c), (None, c), (None, d), (3, a)]

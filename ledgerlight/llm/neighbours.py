@@ -4,7 +4,9 @@ A rotation learned on a sample (iterative quantisation) turns each vector into a
 binary code.  Every byte of the code has an index of its own.  If two codes
 differ in at most r bits, at least one of their m bytes differs in at most r / m
 bits, so looking up near bytes in each index finds every code within r bits.
-Those are ranked by their exact inner products.
+Those are ranked by their exact inner products.  The codes have several bits for
+each dimension of a short vector, because the longer a code, the fewer distant
+vectors lie within the radius that holds the near ones.
 
 Vectors are dealt into blocks of bounded size; each block is indexed whole and
 answers each block of queries, and the answers are merged per query.
@@ -20,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BLOCK = 8192
+#: Least number of bits in a code.
+CODE_BITS = 256
 _BITS = np.array([[bin(a ^ b).count("1") for b in range(256)] for a in range(256)], dtype=np.uint8)
 
 
@@ -38,13 +42,18 @@ class HashModel:
         return np.packbits(vectors @ self.rotation > 0, axis=1)
 
 
-def learn_hashing(vectors: np.ndarray, k: int = 20, recall: float = 0.97, rounds: int = 30) -> HashModel:
+def _apart(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
+    """In how many bits each code differs from ``code``."""
+    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(axis=1, dtype=np.int64)
+
+
+def learn_hashing(vectors: np.ndarray, k: int = 20, recall: float = 0.97, rounds: int = 10) -> HashModel:
     """Learn the rotation, and the radius that holds this share of the sample's true neighbours.
 
     The whole table is denser than the sample, so its neighbours are nearer.
     """
     width = vectors.shape[1]
-    bits = -(-width // 8) * 8
+    bits = -(-max(width, CODE_BITS) // 64) * 64
     random = np.random.default_rng(7)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     lift, _ = np.linalg.qr(random.normal(size=(bits, bits)))
@@ -60,7 +69,7 @@ def learn_hashing(vectors: np.ndarray, k: int = 20, recall: float = 0.97, rounds
         near = vectors @ vectors[i]
         near[i] = -np.inf
         best = np.argsort(-near)[: min(k, len(vectors) - 1)]
-        far.append(_BITS[codes[best], codes[i]].sum(axis=1))
+        far.append(_apart(codes[best], codes[i]))
     radius = int(np.quantile(np.concatenate(far), recall)) if len(vectors) > 1 else bits
     return HashModel(model.rotation, radius)
 
@@ -83,7 +92,7 @@ class Index:
         """The rows whose codes differ from ``code`` in at most ``radius`` bits."""
         found = np.bitwise_or.reduce([table[byte] for table, byte in zip(self._tables(radius // len(code)), code, strict=True)])
         rows = np.flatnonzero(np.unpackbits(found, count=len(self.ids)))
-        return rows[_BITS[self.codes[rows], code].sum(axis=1) <= radius]
+        return rows[_apart(self.codes[rows], code) <= radius]
 
     def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` rows within the radius, which grows until it holds ``k``."""
@@ -93,7 +102,7 @@ class Index:
             rows = rows[self.ids[rows] != query_id]
             if len(rows) >= k or radius >= bits:
                 break
-            radius = min(radius + 4, bits)
+            radius = min(radius + bits // 16, bits)
         scores = (self.vectors[rows] * query).sum(axis=1)  # sums each row alike, so equal vectors tie
         if len(rows) > k:
             least = np.partition(scores, len(scores) - k)[len(scores) - k]
@@ -108,21 +117,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, sample
     ``vectors`` has ``vec_id`` and ``embedding``.  A row is no neighbour of its own
     id; ties go to the smaller id.  Rows that repeat both values count once.  Rows
     without an id or a usable vector take no part, nor do vectors of another length
-    than the sample's most common one.  The model is fitted on at most ``sample`` rows.
+    than the sample's most common one.  The model is fitted on at most ``sample`` rows,
+    drawn by a hash; no more than about twice as many leave their partitions for it.
     """
     spark = vectors.sparkSession
     valid = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     valid = valid.filter(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).distinct()
-    drawn = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).select("embedding").collect()
+    total, asked = valid.agg(F.count("*"), F.count_if(is_query)).first()
+    place = F.xxhash64("vec_id", "embedding")
+    some = valid.filter(F.pmod(F.xxhash64(place), F.lit(max(total, 1))) < 2 * sample)
+    drawn = some.orderBy(place, "vec_id").limit(sample).select("embedding").collect()
     if not drawn:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     lengths = pd.Series([len(r[0]) for r in drawn])
     width = int(lengths.mode()[0])
     model = spark.sparkContext.broadcast(learn_hashing(np.array([r[0] for r in drawn if len(r[0]) == width]), k))
     valid = valid.filter(F.size("embedding") == width)
-    total, asked = valid.agg(F.count("*"), F.count_if(is_query)).first()
     blocks, query_blocks = -(-total // BLOCK), max(1, -(-asked // BLOCK))
-    place = F.xxhash64("vec_id", "embedding")
 
     def spread(df: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))

@@ -16,13 +16,15 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
+from pyspark.sql.types import BinaryType
 
 #: Character sequences are hashed into this many features.
 FEATURES = 1 << 16
 LONGEST = 3
 _PIECE = 1 << 18
 _ROWS = 64
+#: Parts of a language that are sampled on their own first, so that no task meets a frequent language whole.
+_PARTS = 64
 
 
 def _features(text: str) -> Iterator[np.ndarray]:
@@ -40,9 +42,22 @@ def has_letter(text: object) -> bool:
     return isinstance(text, str) and any(map(str.isalpha, text))
 
 
-@F.pandas_udf(ArrayType(IntegerType()))
+@F.pandas_udf(BinaryType())
 def present_features(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda t: np.unique(np.concatenate([*_features(t), np.zeros(0, np.uint32)])).astype(np.int32))
+    """One bit for each feature, so that a text of any length takes 8 KB."""
+
+    def packed(text: str) -> bytes:
+        present = np.zeros(FEATURES, dtype=bool)
+        for features in _features(text):
+            present[features] = True
+        return np.packbits(present).tobytes()
+
+    return texts.map(packed)
+
+
+def unpacked(features: bytes) -> np.ndarray:
+    """The numbers of the features that ``present_features`` found."""
+    return np.flatnonzero(np.unpackbits(np.frombuffer(features, dtype=np.uint8)))
 
 
 @dataclass(frozen=True)
@@ -75,11 +90,13 @@ class LanguageModel:
 
 
 def learning_sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """At most ``per_language`` rows of each language, drawn by a hash of doc_id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    """At most ``per_language`` documents of each language that have a letter, drawn by a hash of doc_id."""
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    picked = labelled.filter(F.col("lang").isNotNull()).select("doc_id", "lang")
-    picked = picked.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_language).drop("_rank").distinct()
+    picked = usable.select("doc_id", "lang").distinct().withColumn("_draw", F.xxhash64("doc_id"))
+    for group in (["lang", F.pmod("_draw", F.lit(_PARTS))], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("_draw", "doc_id")
+        picked = picked.withColumn("_rank", F.row_number().over(order)).filter(F.col("_rank") <= per_language).drop("_rank")
+    picked = picked.drop("_draw")
     return usable.select("doc_id", "lang", "text").join(F.broadcast(picked), ["doc_id", "lang"], "leftsemi").dropDuplicates(["doc_id", "lang"])
 
 
@@ -99,7 +116,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int
     for i, r in enumerate(rows):  # landmarks take the languages in turn
         turn[r["lang"]] = turn.get(r["lang"], -1) + 1
         place.append((turn[r["lang"]], i))
-    marks = [np.asarray(rows[i]["features"]) for _, i in sorted(place)[: max(landmarks, len(languages))]]
+    marks = [unpacked(rows[i]["features"]) for _, i in sorted(place)[: max(landmarks, len(languages))]]
     used = np.unique(np.concatenate(marks))
     columns = np.full(FEATURES, len(used), dtype=np.int32)
     columns[used] = np.arange(len(used))
@@ -107,7 +124,7 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int
     for j, features in enumerate(marks):
         matrix[columns[features], j] = 1 / np.sqrt(len(features))
     shell = LanguageModel(languages, columns, matrix, np.zeros((len(marks), 0), np.float32))
-    known = np.vstack([shell.kernel([iter([np.asarray(r["features"])]) for r in rows[i : i + _ROWS]]) for i in range(0, len(rows), _ROWS)])
+    known = np.vstack([shell.kernel([iter([unpacked(r["features"])]) for r in rows[i : i + _ROWS]]) for i in range(0, len(rows), _ROWS)])
     among = matrix.T @ matrix
     wanted = np.where(np.array([[r["lang"] == name for name in languages] for r in rows]), 1.0, -1.0)
     weights = np.linalg.solve(known.T @ known + ridge * (among + 1e-3 * np.eye(len(marks))), known.T @ wanted)
@@ -115,7 +132,11 @@ def learn_languages(labelled: DataFrame, per_language: int = 400, landmarks: int
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score``, from the whole text alone."""
+    """``docs`` with ``lang_pred`` and ``score``, from the whole text alone.
+
+    A null text and one without a letter, such as an empty one, give ``und`` and 0.  Repeated rows
+    get equal answers, an empty table stays empty, and columns of these two names are replaced.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")

@@ -29,9 +29,16 @@ LEAST_WORDS = 20
 #: Percentage of words in repeated windows above which a text is rejected.
 MOST_REPEATED = 30
 _SEPARATORS = {b"|", b">", b"<", b"/", b"-", b"*", "»".encode(), "•".encode(), "·".encode()}
+#: Notices that web pages carry besides their text: English, German, French, Spanish.
 _BOILERPLATE = re.compile(
     r"all rights reserved|terms of (use|service)|privacy policy|cookie policy|uses? cookies|enable javascript|"
-    r"subscribe to our|click here|lorem ipsum|licen[sc]ed under",
+    r"subscribe to our|click here|lorem ipsum|licen[sc]ed under|"
+    r"alle rechte vorbehalten|nutzungsbedingungen|datenschutzerklärung|verwende[nt] cookies|javascript aktivieren|"
+    r"newsletter abonnieren|klicken sie hier|lizenziert unter|"
+    r"tous droits réservés|conditions d['’]utilisation|politique de confidentialité|utilise(nt)? des cookies|activer javascript|"
+    r"abonnez-vous à|cliquez ici|sous licence|"
+    r"todos los derechos reservados|(términos|condiciones) de uso|política de (privacidad|cookies)|utiliza(mos)? cookies|"
+    r"(active|habilite) javascript|suscríbase a|haga clic aquí|bajo (la )?licencia",
     re.IGNORECASE,
 )
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -133,13 +140,19 @@ def cleaned_text(texts: pd.Series) -> pd.Series:
 
 
 def assess_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` with the quality figures, ``base_failed`` and ``kept``; columns of these names are replaced."""
+    """``docs`` with the quality figures, ``base_failed`` and ``kept``; columns of these names are replaced.
+
+    A null text counts as empty: it has no words and is not kept.  Repeated rows get equal figures.
+    """
     figures = docs.withColumn("_quality", quality_figures("text"))
     return figures.withColumns({c: F.col(f"_quality.{c}") for c in (*_FIGURES, "base_failed", "kept")}).drop("_quality")
 
 
 def clean_documents(docs: DataFrame) -> DataFrame:
-    """The documents that pass, without their failed lines; ``n_chars`` follows the text."""
+    """The documents that pass, without their failed lines; ``n_chars`` follows the text.
+
+    Null and empty texts are too short to pass.  Repeated rows pass or go together.
+    """
     # a deterministic function would run a second time for the filter
     cleaned = docs.withColumn("text", cleaned_text.asNondeterministic()("text")).filter(F.col("text").isNotNull())
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned

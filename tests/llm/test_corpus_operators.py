@@ -154,6 +154,15 @@ def test_license_notices_are_boilerplate():
     assert quality_rules.line_fails("She got her driving license under the old rules, years ago.") is None
 
 
+@pytest.mark.parametrize("notice", [
+    "© 2019 Beispiel GmbH, alle Rechte vorbehalten, Abdruck nur mit Genehmigung.",
+    "En poursuivant, vous acceptez notre politique de confidentialité.",
+    "Este sitio utiliza cookies para mejorar la experiencia de sus visitantes.",
+])
+def test_notices_of_other_languages_are_boilerplate(notice):
+    assert quality_rules.line_fails(notice) == "boilerplate"
+
+
 # ---- secrets --------------------------------------------------------------------------------
 
 def test_secrets_are_found_and_masked():

@@ -43,8 +43,8 @@ class HashModel:
 
 
 def _apart(codes: np.ndarray, code: np.ndarray) -> np.ndarray:
-    """In how many bits each code differs from ``code``."""
-    return np.bitwise_count(codes.view(np.uint64) ^ code.view(np.uint64)).sum(axis=1, dtype=np.int64)
+    """In how many bits each code differs from ``code``; ``codes`` has a column of whole words for each."""
+    return np.bitwise_count(codes ^ code.view(np.uint64)[:, None]).sum(axis=0, dtype=np.int32)
 
 
 def learn_hashing(vectors: np.ndarray, k: int = 20, recall: float = 0.97, rounds: int = 10) -> HashModel:
@@ -64,12 +64,13 @@ def learn_hashing(vectors: np.ndarray, k: int = 20, recall: float = 0.97, rounds
         rotation = (left @ right).T
     model = HashModel(lift @ rotation, bits)
     codes = model.codes(vectors)
+    words = codes.view(np.uint64).T
     far = []
     for i in range(0, len(vectors), max(1, len(vectors) // 400)):
         near = vectors @ vectors[i]
         near[i] = -np.inf
         best = np.argsort(-near)[: min(k, len(vectors) - 1)]
-        far.append(_apart(codes[best], codes[i]))
+        far.append(_apart(words[:, best], codes[i]))
     radius = int(np.quantile(np.concatenate(far), recall)) if len(vectors) > 1 else bits
     return HashModel(model.rotation, radius)
 
@@ -81,18 +82,24 @@ class Index:
         order = np.argsort(ids, kind="stable")
         self.model, self.ids, self.vectors = model, ids[order], vectors[order]
         self.codes = model.codes(self.vectors)
-        self._near: dict[int, list[np.ndarray]] = {}
+        self._words = np.ascontiguousarray(self.codes.view(np.uint64).T)
+        self._near: dict[int, np.ndarray] = {}
 
-    def _tables(self, bits: int) -> list[np.ndarray]:
+    def _tables(self, bits: int) -> np.ndarray:
+        """For each byte of the codes and each value: one bit for each row, set where the row's byte is that near."""
         if bits not in self._near:
-            self._near[bits] = [np.packbits(_BITS[:, column] <= bits, axis=1) for column in self.codes.T]
+            near = _BITS <= bits
+            tables = np.zeros((self.codes.shape[1], 256, -(-len(self.ids) // 64) * 8), dtype=np.uint8)
+            for table, column in zip(tables, self.codes.T, strict=True):
+                table[:, : -(-len(self.ids) // 8)] = np.packbits(near[:, column], axis=1)
+            self._near[bits] = tables.view(np.uint64)
         return self._near[bits]
 
     def within(self, code: np.ndarray, radius: int) -> np.ndarray:
         """The rows whose codes differ from ``code`` in at most ``radius`` bits."""
-        found = np.bitwise_or.reduce([table[byte] for table, byte in zip(self._tables(radius // len(code)), code, strict=True)])
-        rows = np.flatnonzero(np.unpackbits(found, count=len(self.ids)))
-        return rows[_apart(self.codes[rows], code) <= radius]
+        found = np.bitwise_or.reduce(self._tables(radius // len(code))[np.arange(len(code)), code])
+        rows = np.flatnonzero(np.unpackbits(found.view(np.uint8), count=len(self.ids)))
+        return rows[_apart(self._words[:, rows], code) <= radius]
 
     def nearest(self, query_id: int, query: np.ndarray, code: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and scores of the best ``k`` rows within the radius, which grows until it holds ``k``."""

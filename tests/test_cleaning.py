@@ -1,9 +1,12 @@
 """Cleaning stages on small extracts built here, including odd rows."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import customer, raw_frame
-from ledgerlight.operators import cleaning
+from ledgerlight.operators import cleaning, quality
 from ledgerlight.functions.text import strip_space, title_case
 
 
@@ -87,3 +90,23 @@ def test_clip_keeps_nulls_and_clips_tenure(spark):
     raw = raw_frame(spark, [customer(1, Age=None, Tenure="40", Balance="-5", CreditScore="900")])
     r = cleaning.clip_outliers(cleaning.typed_lines(raw)).first()
     assert (r.Age, r.Tenure, r.Balance, r.CreditScore) == (None, 15, 0.0, 850.0)
+
+
+def test_parsing_is_small_enough_to_be_compiled(spark, capsys):
+    # the JVM interprets methods of more than 8000 bytes, which made parsing several times slower
+    cleaning.typed_lines(raw_frame(spark, [customer(1)])).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
+@pytest.mark.parametrize("most", [0, 1_000_000])
+def test_only_lines_of_repeated_keys_are_compared(spark, monkeypatch, most):
+    # with 0 Spark chooses how to join the repeated keys
+    monkeypatch.setattr(cleaning, "BROADCAST_KEYS", most)
+    raw = raw_frame(spark, [customer(1), customer(2), customer(1, Age="41"), customer(None), customer(2, RowNumber=2), customer(3)])
+    single, several = cleaning.split_by_repeats(raw, F.col("CustomerId"))
+    assert sorted(r.SourceLine for r in single.collect()) == [6]
+    assert sorted(r.SourceLine for r in several.collect()) == [1, 2, 3, 5]
+    assert sorted(r.SourceLine for r in cleaning.keep_first_per_key(raw).collect()) == [1, 2, 6]
+    assert sorted(r.SourceLine for r in cleaning.keep_first_exact(raw).collect()) == [1, 2, 3, 4, 6]
+    assert quality.duplicate_count(raw).first().duplicate_rows == 1

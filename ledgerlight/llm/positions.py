@@ -1,36 +1,5 @@
 """Gapless row numbers over a whole table, without a task that holds all rows."""
 
-from __future__ import annotations
+from ledgerlight.operators.windows import with_position
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
-
-from ledgerlight.session import StageTables
-
-
-def with_position(df: DataFrame, order: list[Column], tables: StageTables, label: str) -> DataFrame:
-    """``df`` with ``position``: 0, 1, 2, ... in the given order.
-
-    Rows are dealt out by range and sorted per partition; the rows of earlier
-    partitions are then added.  That table has one row per partition, so it is
-    broadcast.  Rows that tie in the whole order take their positions in any order.
-    A column of ``df`` named ``position`` is replaced.
-    """
-    placed = tables.keep(
-        df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("position", F.monotonically_increasing_id()),
-        label,
-    )
-    part = F.shiftright("position", 33)
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (
-        placed.groupBy(part.alias("_part"))
-        .agg(F.count("*").alias("_rows"))
-        .select("_part", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
-    )
-    within = F.col("position").bitwiseAND(F.lit((1 << 33) - 1))
-    return (
-        placed.withColumn("_part", part)
-        .join(F.broadcast(starts), "_part")
-        .withColumn("position", within + F.col("_start"))
-        .drop("_part", "_start")
-    )
+__all__ = ["with_position"]

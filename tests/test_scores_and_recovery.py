@@ -5,6 +5,8 @@ All customers here are made up for the tests.
 
 import math
 import random
+from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pytest
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from helpers import customer, priced, raw_frame
 from ledgerlight.functions.numeric import parse_currency, plain_text
-from ledgerlight.operators import campaigns, insights, model
+from ledgerlight.operators import campaigns, insights, model, quality
 from ledgerlight.operators.windows import totals_below
 from ledgerlight.plans import jobs
 from ledgerlight.schema import ENRICHED_SCHEMA
@@ -199,3 +201,22 @@ def test_cleaning_recovery_counts_defects_and_what_stays_wrong(spark):
     assert found["Age"][1] == found["Age"][2] <= 15
     assert 50 < found["Balance"][1] < 140 and found["Balance"][2] > 0
     assert {r["column_name"]: tuple(r)[1:] for r in jobs.cleaning_recovery(spark, folder).collect()} == found
+
+
+def test_recovery_keeps_one_table_and_never_joins_customers(spark, capsys):
+    folder = new_run_folder(spark, "test")
+    raw_frame(spark, [customer(i) for i in range(1, 200)]).write.parquet(f"{folder}/bank_customers_raw.parquet")
+    found = jobs.cleaning_recovery(spark, folder)
+    kept = {Path(unquote(urlparse(f).path)).parent for f in found.inputFiles() if "/recovery-" in f}
+    assert [p.name for p in kept] == ["typed"]
+    assert [p.name for p in kept.pop().parent.iterdir() if not p.name.startswith(".")] == ["typed"]
+    found.explain()
+    assert "SortMergeJoin [CustomerId" not in capsys.readouterr().out
+
+
+def test_a_customer_that_cleaning_loses_counts_as_wrong(spark):
+    truth = new_customers(spark, 10, 1, seed=3).cache()
+    fields = [c for c in truth.columns if c != "CustomerId"]
+    same = F.struct(*[F.lit(False).alias(c) for c in fields])
+    cleaned = truth.withColumns({"_truth": F.struct(*fields), "_damaged": same}).filter("CustomerId > 1")
+    assert {tuple(r)[1:] for r in quality.recovered_fields(truth, cleaned).collect()} == {(10, 1, 1)}

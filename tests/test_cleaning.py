@@ -110,3 +110,12 @@ def test_only_lines_of_repeated_keys_are_compared(spark, monkeypatch, most):
     assert sorted(r.SourceLine for r in cleaning.keep_first_per_key(raw).collect()) == [1, 2, 6]
     assert sorted(r.SourceLine for r in cleaning.keep_first_exact(raw).collect()) == [1, 2, 3, 4, 6]
     assert quality.duplicate_count(raw).first().duplicate_rows == 1
+
+
+def test_rows_that_share_no_cell_with_a_repeated_key_are_set_apart(spark):
+    keyed = spark.range(-5000, 5000).withColumnRenamed("id", "_key")
+    keys = keyed.where("_key in (-7, 0, 3)")
+    apart, near = cleaning._split_by_cell(keyed, keys)
+    found = {r._key for r in near.collect()}
+    assert {-7, 0, 3} <= found and len(found) < 20
+    assert {r._key for r in apart.collect()} == set(range(-5000, 5000)) - found

@@ -119,3 +119,10 @@ def test_rows_that_share_no_cell_with_a_repeated_key_are_set_apart(spark):
     found = {r._key for r in near.collect()}
     assert {-7, 0, 3} <= found and len(found) < 20
     assert {r._key for r in apart.collect()} == set(range(-5000, 5000)) - found
+
+
+def test_more_rows_make_more_counting_tasks(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "ROWS_PER_COUNT", 10)
+    found = cleaning.repeated_keys(spark.range(300).selectExpr("id % 290 as _key"))
+    assert found.rdd.getNumPartitions() >= 30
+    assert sorted(r._key for r in found.collect()) == list(range(10))

@@ -9,7 +9,7 @@ from helpers import customer, raw_frame
 from ledgerlight.operators.cleaning import keep_first_per_key
 from ledgerlight.schema import CLEAN_COLUMNS
 from ledgerlight.sources import synthetic
-from ledgerlight.streaming.first_records import read_first_records, run_first_records
+from ledgerlight.streaming.first_records import read_first_records, run_first_records, start_first_records
 
 
 def test_first_records_survive_restart_and_late_smaller_lines(spark):
@@ -31,6 +31,19 @@ def test_first_records_survive_restart_and_late_smaller_lines(spark):
     assert read_first_records(spark, table).count() == expected.count()
 
 
+def test_first_records_keep_their_state_in_the_table(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, table, checkpoint = (os.path.join(folder, n) for n in ("landing", "table", "checkpoint"))
+    lines = raw_frame(spark, [customer(i % 5) for i in range(20)])
+    for part, arrived, updates in (("a", "SourceLine between 6 and 10", 5), ("b", "SourceLine > 10", 5), ("c", "SourceLine <= 2", 7)):
+        lines.where(arrived).write.parquet(os.path.join(landing, part))
+        query = start_first_records(spark, landing + "/*", table, checkpoint)
+        query.awaitTermination()
+        assert all(not p["stateOperators"] for p in query.recentProgress)
+        assert spark.read.parquet(table).count() == updates
+    assert sorted(r.SourceLine for r in read_first_records(spark, table).collect()) == [1, 2, 8, 9, 10]
+
+
 def _clean(spark, n):
     rows = [
         (15600000 + i, f"S{i % 5}", 600.0 + i % 200, ["France", "Germany", "Spain"][i % 3], ["Male", "Female"][i % 2],

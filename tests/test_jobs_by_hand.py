@@ -177,3 +177,13 @@ def test_a_file_with_one_row_group_is_spread(spark, sf0001):
     spread = fan_out(raw)
     sizes = spread.groupBy(jobs.F.spark_partition_id()).count().collect()
     assert len(sizes) >= spark.sparkContext.defaultParallelism and sum(r["count"] for r in sizes) == raw.count()
+
+
+def test_spreading_an_extract_sorts_nothing(spark, sf0001, capsys):
+    raw = jobs.read_raw(spark, sf0001)
+    fan_out(raw).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(SourceLine" in plan and "RoundRobin" not in plan
+    # most cores have lines already
+    busy = raw.repartition(spark.sparkContext.defaultParallelism - 1, "SourceLine")
+    assert fan_out(busy) is busy

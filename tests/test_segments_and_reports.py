@@ -9,6 +9,7 @@ from ledgerlight.functions.bins import bucketize
 from ledgerlight.operators import dashboard, segments, windows
 from ledgerlight.operators.quantiles import exact_quantiles, exact_quantile_values
 from ledgerlight.rules import BALANCE_BANDS, CHURN_RISK, LIFE_STAGES, RETENTION_RISK
+from ledgerlight.session import StageTables
 
 CLEAN_ROWS = [
     # CustomerId, Balance, NumOfProducts, Age, HasCrCard, IsActiveMember, Geography, Exited
@@ -126,3 +127,18 @@ def test_slice_figures_match_brute_force(spark):
             assert k.avg_balance == pytest.approx(np.mean([m.Balance for m in members]))
         else:
             assert (k.active_pct, k.churn_rate_pct, k.avg_balance, k.total_revenue) == (0.0, 0.0, 0.0, 0.0)
+
+
+def test_quantiles_keep_few_values(spark, monkeypatch):
+    kept = {}
+    keep = StageTables.keep
+
+    def counted(tables, df, name):
+        table = keep(tables, df, name)
+        kept[name] = table.count()
+        return table
+
+    monkeypatch.setattr(StageTables, "keep", counted)
+    values = spark.range(20_000).selectExpr("cast(id as double) as v")
+    assert exact_quantiles(values, "v", [0.5]).first()["p50"] == 9999.5
+    assert max(kept.values()) < 10_000

@@ -8,6 +8,7 @@ can be scored with the same model.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -19,10 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlight.operators.segments import propensity_terms
+from ledgerlight.schema import KEY_COLUMN
 
 CATEGORICAL = ("Geography", "Gender", "NumOfProducts")
 NUMERIC = ("CreditScore", "Age", "Tenure", "Balance", "HasCrCard", "IsActiveMember", "EstimatedSalary")
 LABEL = "Exited"
+# Customers whose features one task holds and reads again in each step of the fit.
+CUSTOMERS_PER_TASK = 500_000
 
 
 def model_features(df: DataFrame) -> DataFrame:
@@ -49,8 +53,22 @@ def churn_pipeline() -> Pipeline:
     return Pipeline(stages=[*indexers, encoder, assembler, lr])
 
 
+def in_even_tasks(customers: DataFrame) -> DataFrame:
+    """Deal the customers out anew where a task would get more than ``CUSTOMERS_PER_TASK``.
+
+    The features of a customer take several times the space of its row in a file, so tasks
+    as large as the splits of a large table would hold too much.
+    """
+    sizes = customers.groupBy(F.spark_partition_id().alias("split")).agg(F.count(F.lit(1)).alias("rows"))
+    largest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
+    if (largest or 0) <= CUSTOMERS_PER_TASK:
+        return customers
+    return customers.repartition(math.ceil(total / CUSTOMERS_PER_TASK), KEY_COLUMN)
+
+
 def fit_churn_model(customers: DataFrame, model_path: str | None = None) -> PipelineModel:
-    train = model_features(customers.where(F.col(LABEL).isNotNull())).withColumn("_label", F.col(LABEL).cast("double"))
+    known = customers.where(F.col(LABEL).isNotNull()).select(KEY_COLUMN, LABEL, *CATEGORICAL, *NUMERIC)
+    train = model_features(in_even_tasks(known)).withColumn("_label", F.col(LABEL).cast("double"))
     model = churn_pipeline().fit(train)
     if model_path:
         model.write().save(model_path)

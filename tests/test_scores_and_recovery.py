@@ -220,3 +220,21 @@ def test_a_customer_that_cleaning_loses_counts_as_wrong(spark):
     same = F.struct(*[F.lit(False).alias(c) for c in fields])
     cleaned = truth.withColumns({"_truth": F.struct(*fields), "_damaged": same}).filter("CustomerId > 1")
     assert {tuple(r)[1:] for r in quality.recovered_fields(truth, cleaned).collect()} == {(10, 1, 1)}
+
+
+# ---- fitting the churn classifier -------------------------------------------------------------
+
+def test_no_task_of_the_fit_holds_much_more_than_its_share_of_the_customers(spark, monkeypatch):
+    monkeypatch.setattr(model, "CUSTOMERS_PER_TASK", 50)
+    customers = frame(spark, [priced(CustomerId=i, Age=20 + i % 60, Exited=i % 2) for i in range(1000)]).coalesce(1)
+    dealt = model.in_even_tasks(customers)
+    sizes = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) <= 100
+    assert sorted(dealt.collect()) == sorted(customers.collect())
+    few = customers.where("CustomerId < 50")
+    assert model.in_even_tasks(few) is few
+
+    fitted_on = []
+    monkeypatch.setattr(model, "in_even_tasks", lambda df: fitted_on.append(df.count()) or df)
+    model.fit_churn_model(customers)
+    assert fitted_on == [1000]
